@@ -83,7 +83,7 @@ def first_follower(df: DataFrame, is_start: Column, is_follower: Column, *,
                    carry: list[str], bucket: int | None = None) -> DataFrame:
     """Pair every start row with the first later follower row of its key.
 
-    Returns one row per start row: ``start`` (struct of ``carry``), ``follower``
+    Returns one row per start row: the ``keys``, ``start`` (struct of ``carry``), ``follower``
     (struct of ``carry``, null when there is no follower less than ``within``
     after the start) and ``matched``.  ``order`` must be a total order starting
     with ``time_col``.
@@ -107,6 +107,6 @@ def first_follower(df: DataFrame, is_start: Column, is_follower: Column, *,
     paired = ext.withColumn("_next", follower).where("_start AND _orig")
     matched = F.col("_next").isNotNull() & \
         ((F.col("_next._t") - F.col(time_col)) < F.lit(within))
-    return paired.select(F.col("_row").alias("start"),
+    return paired.select(*keys, F.col("_row").alias("start"),
                          F.when(matched, F.col("_next.r")).alias("follower"),
                          matched.alias("matched"))

@@ -2,45 +2,42 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from decimal import Decimal
 
-import pandas as pd
-
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
+        return "NaN" if math.isnan(v) else round(v, 9)
     if isinstance(v, Decimal):
         return round(float(v), 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None).value if v.tzinfo else v.value
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     return v
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist")
-                                        and pd.isna(x) and not (isinstance(x, float) and math.isnan(x)))
-                               else x) for x in rec))
-    return sorted(out, key=repr)
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, columns: list[str] | None = None):
-    columns = columns or list(expected.columns)
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows_of(got, columns), rows_of(expected, columns)
-    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
-    for a, b in zip(g, e):
+def assert_same_rows(df, relation):
+    """``df`` (Spark) holds the same rows and column names as ``relation`` (DuckDB)."""
+    assert df.columns == relation.columns, (df.columns, relation.columns)
+    got = normalized(tuple(r) for r in df.collect())
+    expected = normalized(relation.fetchall())
+    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
+    for a, b in zip(got, expected):
         assert a == b, f"{a} != {b}"

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 
 from eventide.session import build_session
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ["sensor_readings", "sensor_topic", "text_lines", "click_log", "browse_log",
           "login_events", "order_events", "tick_lines", "code_lines"]
 

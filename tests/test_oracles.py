@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import clicks, words
+from eventide.plans import clicks, codes, logins, orders, words
 
 from compare import assert_same_rows
 
@@ -20,14 +20,26 @@ CASES = [
     (clicks.click_to_browse_conversion, clicks.CLICK_TO_BROWSE_CONVERSION_SQL),
     (clicks.browse_price_totals, clicks.BROWSE_PRICE_TOTALS_SQL),
     (clicks.running_browse_spend, clicks.RUNNING_BROWSE_SPEND_SQL),
+    (logins.failed_login_runs, logins.FAILED_LOGIN_RUNS_SQL),
+    (logins.failed_login_runs_per_user, logins.FAILED_LOGIN_RUNS_PER_USER_SQL),
+    (logins.failed_login_daily_summary, logins.FAILED_LOGIN_DAILY_SUMMARY_SQL),
+    (logins.login_fail_then_success, logins.LOGIN_FAIL_THEN_SUCCESS_SQL),
+    (codes.code_sequence, codes.CODE_SEQUENCE_SQL),
+    (codes.code_sequence_per_key, codes.CODE_SEQUENCE_PER_KEY_SQL),
+    (orders.order_payment_outcomes, orders.ORDER_PAYMENT_OUTCOMES_SQL),
+    (orders.order_pay_matched, orders.ORDER_PAY_MATCHED_SQL),
+    (orders.order_pay_timeouts, orders.ORDER_PAY_TIMEOUTS_SQL),
+    (orders.order_payment_daily, orders.ORDER_PAYMENT_DAILY_SQL),
+    (orders.running_order_event_counts, orders.RUNNING_ORDER_EVENT_COUNTS_SQL),
+    (orders.order_event_dedup, orders.ORDER_EVENT_DEDUP_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
-    assert_same_rows(job(spark, sf_dir).toPandas(), duck.sql(sql).df())
+    assert_same_rows(job(spark, sf_dir), duck.sql(sql))
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
-    assert_same_rows(job(spark, odd_dir).toPandas(), duck_odd.sql(sql).df())
+    assert_same_rows(job(spark, odd_dir), duck_odd.sql(sql))
