@@ -19,7 +19,7 @@ from eventide.operators.ordered import max_before
 def window_start(t: Column | str, size: int) -> Column:
     """Start of the tumbling window of width ``size`` holding time ``t``."""
     t = F.col(t) if isinstance(t, str) else t
-    return F.floor(t / F.lit(size)) * F.lit(size)
+    return t - F.pmod(t, F.lit(size))
 
 
 def tag_late(df: DataFrame, time_col: str, size: int, order: list[str],

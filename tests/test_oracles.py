@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import clicks, codes, logins, orders, words
+from eventide.plans import clicks, codes, logins, orders, sensors, ticks, topic, words
 
 from compare import assert_same_rows
 
@@ -32,6 +32,25 @@ CASES = [
     (orders.order_payment_daily, orders.ORDER_PAYMENT_DAILY_SQL),
     (orders.running_order_event_counts, orders.RUNNING_ORDER_EVENT_COUNTS_SQL),
     (orders.order_event_dedup, orders.ORDER_EVENT_DEDUP_SQL),
+    (ticks.tick_window_close, ticks.TICK_WINDOW_CLOSE_SQL),
+    (ticks.late_ticks, ticks.LATE_TICKS_SQL),
+    (ticks.tick_window_contents, ticks.TICK_WINDOW_CONTENTS_SQL),
+    (ticks.late_share_per_hour, ticks.LATE_SHARE_PER_HOUR_SQL),
+    (ticks.tick_line_quarantine, ticks.TICK_LINE_QUARANTINE_SQL),
+    (sensors.jump_alert_text, sensors.JUMP_ALERT_TEXT_SQL),
+    (sensors.jump_alert_state, sensors.JUMP_ALERT_STATE_SQL),
+    (sensors.jump_alerts_per_sensor_hour, sensors.JUMP_ALERTS_PER_SENSOR_HOUR_SQL),
+    (sensors.sensor_dedup_readings, sensors.SENSOR_DEDUP_READINGS_SQL),
+    (sensors.latest_reading_per_sensor_batch, sensors.LATEST_READING_PER_SENSOR_SQL),
+    (sensors.sensor_minute_windows, sensors.SENSOR_MINUTE_WINDOWS_SQL),
+    (sensors.late_sensor_readings, sensors.LATE_SENSOR_READINGS_SQL),
+    (sensors.on_time_sensor_windows, sensors.ON_TIME_SENSOR_WINDOWS_SQL),
+    (sensors.sensor_feed_join, sensors.SENSOR_FEED_JOIN_SQL),
+    (sensors.sensor_feed_gap_stats, sensors.SENSOR_FEED_GAP_STATS_SQL),
+    (sensors.sensor_reading_validation, sensors.SENSOR_READING_VALIDATION_SQL),
+    (topic.sensor_line_parse, topic.SENSOR_LINE_PARSE_SQL),
+    (topic.sensor_topic_quarantine, topic.SENSOR_TOPIC_QUARANTINE_SQL),
+    (topic.sensor_table_filter, topic.SENSOR_TABLE_FILTER_SQL),
 ]
 
 
