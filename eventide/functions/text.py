@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.session import ship_package
+
 
 def tokens(line: Column | str) -> Column:
     """Array of the space-separated tokens of ``line``.
@@ -86,6 +88,7 @@ def double_text(value: Column | str, null_text: str | None = None) -> Column:
     Arrow-batched pandas UDF because no built-in Spark expression prints the
     shortest round-trip digits on every JVM.
     """
+    ship_package()
     value = F.col(value) if isinstance(value, str) else value
     nulls_aware = F.when(value.isNull(), F.lit(None).cast("string")) \
         .otherwise(_double_text_udf(value.cast("double")))

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _bucketed(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]],
+def bucketed(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]],
               left_time: str, right_time: str, lower: int, upper: int,
               width: int | None) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides with their join buckets, and the full join condition."""
     if upper < lower:
         raise ValueError("upper bound below lower bound")
     width = width or max(upper - lower, 1)
@@ -43,7 +44,7 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]
     null keys never join.  ``width`` is the bucket width in the time unit,
     by default ``upper - lower``.
     """
-    left_b, right_b, cond = _bucketed(left, right, keys, left_time, right_time,
+    left_b, right_b, cond = bucketed(left, right, keys, left_time, right_time,
                                       lower, upper, width)
     return left_b.join(right_b, cond, "inner").drop("_ljb", "_rjb")
 
@@ -52,7 +53,7 @@ def interval_semi_join(left: DataFrame, right: DataFrame, keys: list[tuple[str,
                        left_time: str, right_time: str, lower: int, upper: int,
                        width: int | None = None, anti: bool = False) -> DataFrame:
     """Left rows with at least one (or, with ``anti``, no) interval partner."""
-    left_b, right_b, cond = _bucketed(left, right, keys, left_time, right_time,
+    left_b, right_b, cond = bucketed(left, right, keys, left_time, right_time,
                                       lower, upper, width)
     # Each left row has a single bucket, the one every partner is copied to,
     # so one semi (or anti) join decides it.

@@ -68,3 +68,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package's Python-side operators run in any Python worker.
+
+    Pandas UDFs and stateful processors are pickled and run in worker
+    processes, including the driver-side helper that prepares state-v2
+    operators; none of them needs this package installed, because its modules
+    are pickled by value.
+    """
+    import eventide
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(eventide)
