@@ -21,7 +21,7 @@ from eventide.sources.tables import read_table
 FORWARD = (0, 10)
 SYMMETRIC = (-10, 10)
 # Arrival-time slice used to split running sums of busy users.
-SPEND_CHUNK_SECONDS = 3600
+SPEND_CHUNK_SECONDS = 60
 
 _USABLE_SQL = """user_id IS NOT NULL AND regexp_full_match(event_time, '-?[0-9]+')
       AND TRY_CAST(event_time AS BIGINT) IS NOT NULL"""

@@ -21,7 +21,7 @@ from eventide.sources.tables import read_table
 
 PAY_WITHIN_MS = 5_000
 ORDER = ["event_time", "received_at", "seq"]
-COUNT_CHUNK_SECONDS = 3600
+COUNT_CHUNK_SECONDS = 60
 
 ORDER_PAYMENT_OUTCOMES_SQL = """
 WITH o AS (SELECT *, row_number() OVER (PARTITION BY order_id

@@ -24,7 +24,7 @@ JUMP_THRESHOLD = 1.4
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 FEED_GAP_MS = 10_000
-SCAN_CHUNK_SECONDS = 3600
+SCAN_CHUNK_SECONDS = 60
 ARRIVAL_CHUNK_SECONDS = 60
 ARRIVAL = ["received_at", "reading_id"]
 SENTINEL = -999.0
@@ -283,31 +283,35 @@ def on_time_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Feed joins ------------------------------------------------------------------
 
-def feed_pairs(df: DataFrame, gap: int = FEED_GAP_MS) -> DataFrame:
-    """Feed ``a`` and feed ``b`` readings of one sensor within ``gap`` ms."""
+def feed_pairs(df: DataFrame, gap: int = FEED_GAP_MS, *extra: tuple[str, Column]) -> DataFrame:
+    """Feed ``a`` and feed ``b`` readings of one sensor within ``gap`` ms.
+
+    ``extra`` adds per-reading columns (name, expression) to both sides as
+    ``left_<name>`` and ``right_<name>``; computing them before the join costs
+    one evaluation per reading instead of one per pair.
+    """
     left = df.where(F.col("feed") == "a").select(
         F.col("reading_id").alias("left_id"), F.col("sensor_id"),
-        F.col("time_stamp").alias("left_time"), F.col("temperature").alias("left_temperature"))
+        F.col("time_stamp").alias("left_time"), F.col("temperature").alias("left_temperature"),
+        *[expr.alias(f"left_{name}") for name, expr in extra])
     right = df.where(F.col("feed") == "b").select(
         F.col("reading_id").alias("right_id"), F.col("sensor_id").alias("_right_sensor"),
         F.col("time_stamp").alias("right_time"),
-        F.col("temperature").alias("right_temperature"))
+        F.col("temperature").alias("right_temperature"),
+        *[expr.alias(f"right_{name}") for name, expr in extra])
     return interval_join(left, right, [("sensor_id", "_right_sensor")], "left_time",
                          "right_time", -gap, gap).drop("_right_sensor")
 
 
 def sensor_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of feed a and feed b readings within ten seconds, also as text."""
+    text = record_text("SensorReading", F.col("sensor_id"), F.col("time_stamp").cast("string"),
+                       double_text("temperature", "null"))
     pairs = feed_pairs(readings(spark, data_dir, "reading_id", "sensor_id", "time_stamp",
-                                "temperature", "feed"))
-    text = F.concat(
-        record_text("SensorReading", F.col("sensor_id"), F.col("left_time").cast("string"),
-                    double_text("left_temperature", "null")),
-        F.lit(" ==> "),
-        record_text("SensorReading", F.col("sensor_id"), F.col("right_time").cast("string"),
-                    double_text("right_temperature", "null")))
+                                "temperature", "feed"), FEED_GAP_MS, ("text", text))
+    pair_text = F.concat(F.col("left_text"), F.lit(" ==> "), F.col("right_text"))
     return pairs.select("left_id", "right_id", "sensor_id", "left_time", "right_time",
-                        "left_temperature", "right_temperature", text.alias("pair_text"))
+                        "left_temperature", "right_temperature", pair_text.alias("pair_text"))
 
 
 def sensor_feed_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Lines are parsed on the stream and unparseable ones dropped.  The pattern is
 unkeyed, so its state is keyed by event-time bucket alone: each bucket holds
-two minutes of lines and is judged once the watermark passes it, which
+ten minutes of lines and is judged once the watermark passes it, which
 spreads the work over tasks instead of sending the whole stream to one.
 """
 
@@ -24,8 +24,7 @@ def code_sequence_stream(lines: DataFrame, lateness: int = LATENESS_MS) -> DataF
     steps = [F.col("code") == F.lit(c) for c in CODES]
     matches = stream_match_sequence(events, steps, keys=[], time_col="t", order=ORDER,
                                     within=WITHIN_MS, carry=["seq", "key", "t"],
-                                    arrival="received_at", lateness=lateness,
-                                    bucket=2 * WITHIN_MS)
+                                    arrival="received_at", lateness=lateness)
     names = ["first", "second", "third"]
     return matches.select(*[F.col(f"seq_{i}").alias(f"{n}_seq") for i, n in enumerate(names)],
                           *[F.col(f"key_{i}").alias(f"{n}_key") for i, n in enumerate(names)],

@@ -76,3 +76,23 @@ def interval_literal(amount: int, unit: str) -> Column:
     """A day-time interval literal of ``amount`` in ``unit``."""
     ms = amount * (1000 // _UNIT_PER_SECOND[unit])
     return F.expr(f"INTERVAL '{ms / 1000:.3f}' SECOND")
+
+
+def flat_map_with_state(stream: DataFrame, keys: list[str], order: list[str], step,
+                        state_schema, output_schema) -> DataFrame:
+    """Keyed stateful flat-map: fold every key's rows, in ``order``, through ``step``.
+
+    ``step(row: dict, state: tuple | None) -> (list of output tuples, new state)``
+    runs once per row, in order within each micro-batch; the state is kept per
+    key in the query checkpoint between micro-batches.  ``output_schema`` is a
+    ``StructType`` or DDL string of the output tuples.
+    """
+    from pyspark.sql.types import StructType
+    from eventide.streaming.state import StatefulFlatMap
+
+    use_rocksdb_state(stream.sparkSession)
+    out = output_schema if isinstance(output_schema, StructType) \
+        else StructType.fromDDL(output_schema)
+    return stream.groupBy(*keys).transformWithStateInPandas(
+        StatefulFlatMap(step, order, state_schema, [f.name for f in out.fields]),
+        outputStructType=out, outputMode="Append", timeMode="None")
