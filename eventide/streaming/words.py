@@ -3,8 +3,9 @@
 * Totals: a native streaming aggregation in update mode; each trigger
   writes the words whose totals changed, the totals live in checkpointed
   state, and the newest total of each word is the table's value.
-* Running counts: per word, a stateful processor numbers every token in
-  ``line_id, position`` order, continuing from the count kept in state.
+* Running counts: a stateful processor numbers every token in
+  ``line_id, position`` order, continuing from the counts kept in state
+  (words hashed into a fixed number of state groups).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.plans.words import line_tokens
 from eventide.sinks import batch_writer, read_batches
 from eventide.streaming.runtime import run_until_done, use_rocksdb_state
-from eventide.streaming.state import RunningCount
+from eventide.streaming.state import ShardedRunningCount
 
 
 def word_total_updates(lines: DataFrame) -> DataFrame:
@@ -32,12 +33,19 @@ def write_word_totals(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFr
     return updates.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
 
 
-def running_count_stream(lines: DataFrame) -> DataFrame:
-    """Per token, in line order, the running count of its word."""
+def running_count_stream(lines: DataFrame, shards: int | None = None) -> DataFrame:
+    """Per token, in line order, the running count of its word.
+
+    Words are hashed into ``shards`` state groups (default: the shuffle
+    partitions); each group keeps the counts of all its words.
+    """
+    shards = shards or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     toks = line_tokens(lines, "line_id").select(
-        "line_id", F.col("token_pos").cast("int").alias("token_pos"), "token")
-    counted = toks.groupBy("token").transformWithStateInPandas(
-        RunningCount(order=["line_id", "token_pos"], emit=["line_id", "token_pos", "token"]),
+        "line_id", F.col("token_pos").cast("int").alias("token_pos"), "token",
+        F.pmod(F.xxhash64("token"), F.lit(shards)).alias("shard"))
+    counted = toks.groupBy("shard").transformWithStateInPandas(
+        ShardedRunningCount("token", order=["line_id", "token_pos"],
+                            emit=["line_id", "token_pos", "token"]),
         outputStructType="line_id long, token_pos int, token string, running_count long",
         outputMode="Append", timeMode="None")
     return counted.select("line_id", "token_pos", F.col("token").alias("word"), "running_count")
