@@ -34,11 +34,38 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def run_until_done(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; resumable from ``checkpoint``."""
-    query = writer.option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
+def state_partitions(spark: SparkSession) -> int:
+    """Number of state partitions for a new stream query.
+
+    ``eventide.streaming.statePartitions`` if set, else the shuffle partitions
+    capped at the cluster's default parallelism: every state partition is a
+    state store opened and committed in every micro-batch, so more partitions
+    than cores only add per-batch cost.
+    """
+    configured = spark.conf.get("eventide.streaming.statePartitions", None)
+    if configured:
+        return int(configured)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
+def run_until_done(writer: DataStreamWriter, checkpoint: str,
+                   spark: SparkSession | None = None) -> None:
+    """Process everything available now, then stop; resumable from ``checkpoint``.
+
+    The query starts with :func:`state_partitions` shuffle partitions; a
+    query resumed from a checkpoint keeps the number it started with.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        query = writer.option("checkpointLocation", checkpoint) \
+            .trigger(availableNow=True).start()
+        # The stream reads the setting when its first batch is planned.
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")

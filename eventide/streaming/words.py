@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.words import line_tokens
 from eventide.sinks import batch_writer, read_batches
-from eventide.streaming.runtime import run_until_done, use_rocksdb_state
+from eventide.streaming.runtime import run_until_done, state_partitions, use_rocksdb_state
 from eventide.streaming.state import ShardedRunningCount
 
 
@@ -39,7 +39,7 @@ def running_count_stream(lines: DataFrame, shards: int | None = None) -> DataFra
     Words are hashed into ``shards`` state groups (default: the shuffle
     partitions); each group keeps the counts of all its words.
     """
-    shards = shards or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or state_partitions(lines.sparkSession)
     toks = line_tokens(lines, "line_id").select(
         "line_id", F.col("token_pos").cast("int").alias("token_pos"), "token",
         F.pmod(F.xxhash64("token"), F.lit(shards)).alias("shard"))
