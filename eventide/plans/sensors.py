@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.text import double_text, record_text, text_or_null
+from eventide.functions.text import double_text, record_text
 from eventide.operators.dedup import first_arrival, last_arrival
 from eventide.operators.joins import interval_join
 from eventide.operators.ordered import previous_value, time_chunk
@@ -155,6 +155,17 @@ SELECT reading_id, sensor_id, time_stamp, CASE
 FROM sensor_readings
 """
 
+SENSOR_HOURLY_ROLLUP_SQL = f"""
+SELECT sensor_id, hs AS hour_start, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE {_USABLE}) AS BIGINT) AS usable,
+       avg(temperature) FILTER (WHERE {_USABLE}) AS avg_temperature,
+       min(temperature) FILTER (WHERE {_USABLE}) AS min_temperature,
+       max(temperature) FILTER (WHERE {_USABLE}) AS max_temperature
+FROM (SELECT *, CAST(floor(time_stamp / 3600000.0) * 3600000 AS BIGINT) AS hs
+      FROM ({SENSOR_DEDUP_READINGS_SQL}))
+GROUP BY sensor_id, hs
+"""
+
 LATEST_READING_PER_SENSOR_SQL = """
 SELECT sensor_id, reading_id, time_stamp, temperature, feed, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY received_at DESC,
@@ -249,6 +260,22 @@ def sensor_minute_windows(spark: SparkSession, data_dir: str) -> DataFrame:
                 "usable_count", "avg_temperature", "min_temperature", "max_temperature")
 
 
+def sensor_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and event-time hour, over deduplicated readings: counts and stats.
+
+    Repeated and redelivered readings are dropped first (first arrival of each
+    sensor, time and feed), so a collector that resends does not skew the hour.
+    """
+    unique = first_arrival(readings(spark, data_dir, "sensor_id", "time_stamp", "temperature",
+                                    "feed", "received_at", "reading_id"),
+                           ["sensor_id", "time_stamp", "feed"], ARRIVAL)
+    t = F.when(usable(F.col("temperature")), F.col("temperature"))
+    return unique.groupBy("sensor_id", window_start("time_stamp", HOUR_MS).alias("hour_start")) \
+        .agg(F.count(F.lit(1)).alias("readings"), F.count(t).alias("usable"),
+             F.avg(t).alias("avg_temperature"), F.min(t).alias("min_temperature"),
+             F.max(t).alias("max_temperature"))
+
+
 def tagged_readings(df: DataFrame) -> DataFrame:
     """Readings with ``late``: their minute window closed before they arrived."""
     chunked = df.withColumn("_chunk", time_chunk("received_at", ARRIVAL_CHUNK_SECONDS))

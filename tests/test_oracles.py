@@ -48,6 +48,7 @@ CASES = [
     (sensors.sensor_feed_join, sensors.SENSOR_FEED_JOIN_SQL),
     (sensors.sensor_feed_gap_stats, sensors.SENSOR_FEED_GAP_STATS_SQL),
     (sensors.sensor_reading_validation, sensors.SENSOR_READING_VALIDATION_SQL),
+    (sensors.sensor_hourly_rollup, sensors.SENSOR_HOURLY_ROLLUP_SQL),
     (topic.sensor_line_parse, topic.SENSOR_LINE_PARSE_SQL),
     (topic.sensor_topic_quarantine, topic.SENSOR_TOPIC_QUARANTINE_SQL),
     (topic.sensor_table_filter, topic.SENSOR_TABLE_FILTER_SQL),
