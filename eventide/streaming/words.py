@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.plans.words import line_tokens
 from eventide.sinks import batch_writer, read_batches
 from eventide.streaming.runtime import run_until_done, state_partitions, use_rocksdb_state
-from eventide.streaming.state import ShardedRunningCount
+from eventide.streaming.state import running_counts
 
 
 def word_total_updates(lines: DataFrame) -> DataFrame:
@@ -43,11 +43,12 @@ def running_count_stream(lines: DataFrame, shards: int | None = None) -> DataFra
     toks = line_tokens(lines, "line_id").select(
         "line_id", F.col("token_pos").cast("int").alias("token_pos"), "token",
         F.pmod(F.xxhash64("token"), F.lit(shards)).alias("shard"))
-    counted = toks.groupBy("shard").transformWithStateInPandas(
-        ShardedRunningCount("token", order=["line_id", "token_pos"],
-                            emit=["line_id", "token_pos", "token"]),
+    counted = toks.groupBy("shard").applyInPandasWithState(
+        running_counts("token", order=["line_id", "token_pos"],
+                       emit=["line_id", "token_pos", "token"]),
         outputStructType="line_id long, token_pos int, token string, running_count long",
-        outputMode="Append", timeMode="None")
+        stateStructType="keys array<string>, counts array<bigint>",
+        outputMode="append", timeoutConf="NoTimeout")
     return counted.select("line_id", "token_pos", F.col("token").alias("word"), "running_count")
 
 
