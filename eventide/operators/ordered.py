@@ -11,7 +11,10 @@ summary carries the state of earlier chunks, and a join adds it back:
     row result = combine(carry of earlier chunks, scan inside own chunk)
 
 The summary has one row per key and chunk, so its size depends on the time
-span and the chunk width, not on the number of rows.
+span and the chunk width, not on the number of rows.  It is aggregated
+map-side from a second read of the pruned input, so its shuffle carries one
+row per key, chunk and task; reusing the scanned rows instead would read the
+big shuffle twice and sort it twice.
 
 Key columns must be non-null; the chunk column must be a non-decreasing
 function of the order columns.
