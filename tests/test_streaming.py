@@ -91,3 +91,38 @@ def test_stream_interval_join_sample(spark):
                                  left_arrival="c_arr", right_arrival="b_arr", lateness=3600)
     got = sorted((r.ct, r.bt) for r in _run(pairs.select("ct", "bt"), folder))
     assert got == [(1500, 1500), (1500, 1501), (1500, 1502), (1501, 1501), (1501, 1502)]
+
+
+def test_word_totals_resume_without_double_counting(spark):
+    from eventide.streaming.words import write_word_totals
+
+    folder = tempfile.mkdtemp(prefix="eventide-restart-")
+    schema = "line_id long, file_name string, line_no long, value string"
+    first = [(1, "f", 1, "hello world"), (2, "f", 2, "hello  spark ")]
+    second = [(3, "f", 3, "world hello"), (4, "f", 4, "")]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{folder}/in/b000")
+    stream = table_stream(spark, f"{folder}/in/b*/*.parquet", schema)
+    write_word_totals(stream, f"{folder}/out", f"{folder}/ck")
+    # Stopped; more lines arrive; the same checkpoint resumes.
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{folder}/in/b001")
+    stream = table_stream(spark, f"{folder}/in/b*/*.parquet", schema)
+    totals = write_word_totals(stream, f"{folder}/out", f"{folder}/ck")
+    got = {r.word: r["count"] for r in totals.collect()}
+    assert got == {"hello": 3, "world": 2, "": 2, "spark": 1}
+
+
+def test_running_counts_resume_where_they_stopped(spark):
+    from eventide.streaming.words import write_running_counts
+
+    folder = tempfile.mkdtemp(prefix="eventide-restart-")
+    schema = "line_id long, file_name string, line_no long, value string"
+    lines = [(1, "f", 1, "a b a"), (2, "f", 2, "b"), (3, "f", 3, "a  a")]
+    spark.createDataFrame(lines[:2], schema).coalesce(1).write.parquet(f"{folder}/in/b000")
+    stream = table_stream(spark, f"{folder}/in/b*/*.parquet", schema)
+    write_running_counts(stream, f"{folder}/out", f"{folder}/ck")
+    spark.createDataFrame(lines[2:], schema).coalesce(1).write.parquet(f"{folder}/in/b001")
+    stream = table_stream(spark, f"{folder}/in/b*/*.parquet", schema)
+    counts = write_running_counts(stream, f"{folder}/out", f"{folder}/ck")
+    got = sorted((r.line_id, r.token_pos, r.word, r.running_count) for r in counts.collect())
+    assert got == [(1, 0, "a", 1), (1, 1, "b", 1), (1, 2, "a", 2), (2, 0, "b", 2),
+                   (3, 0, "a", 3), (3, 1, "", 1), (3, 2, "a", 4)]
