@@ -94,9 +94,17 @@ def late_tagging_batch(out_dir: str, time_col: str, size: int, order: list[str],
     Rows go to ``out_dir/rows/batch=<id>/late=<flag>``; the largest event time
     after each batch goes to ``out_dir/progress/batch=<id>``.  Both writes
     replace an earlier attempt of the same batch, so replays are harmless.
+    The batch is cached, as it is read twice (rows and largest time).
     """
     def tag(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            _tag(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _tag(spark, batch: DataFrame, batch_id: int) -> None:
         progress = _read_or_none(spark, f"{out_dir}/progress",
                                  "seen bigint, batch bigint")
         prior = None
