@@ -105,11 +105,19 @@ def late_tagging_batch(out_dir: str, time_col: str, size: int, order: list[str],
             batch.unpersist()
 
     def _tag(spark, batch: DataFrame, batch_id: int) -> None:
-        progress = _read_or_none(spark, f"{out_dir}/progress",
-                                 "seen bigint, batch bigint")
         prior = None
-        if progress is not None:
-            prior = progress.where(F.col("batch") < batch_id).agg(F.max("seen")).first()[0]
+        # Each progress row is the running maximum, so the previous batch's row
+        # is enough; all earlier rows are read only if that one is missing.
+        previous = _read_or_none(spark, f"{out_dir}/progress/batch={batch_id - 1}",
+                                 "seen bigint")
+        if previous is not None:
+            prior = previous.agg(F.max("seen")).first()[0]
+        elif batch_id > 0:
+            progress = _read_or_none(spark, f"{out_dir}/progress",
+                                     "seen bigint, batch bigint")
+            if progress is not None:
+                prior = progress.where(F.col("batch") < batch_id) \
+                    .agg(F.max("seen")).first()[0]
         chunked = batch.withColumn("_chunk", time_chunk(order[0], chunk_seconds))
         seen = max_before(chunked, [], order, "_chunk", F.col(time_col), "_seen")
         if prior is not None:
