@@ -20,6 +20,8 @@ from eventide.session import run_folder
 from eventide.sources.tables import read_table
 
 PAY_WITHIN_MS = 5_000
+# How long after creation a payment still counts as a late payment.
+LATE_PAY_WITHIN_MS = 3_600_000
 ORDER = ["event_time", "received_at", "seq"]
 COUNT_CHUNK_SECONDS = 60
 
@@ -59,6 +61,20 @@ SELECT CAST(epoch_ms(create_time) AS DATE) AS day, CAST(count(*) AS BIGINT) AS c
 FROM ({ORDER_PAYMENT_OUTCOMES_SQL}) GROUP BY 1
 """
 
+ORDER_LATE_PAYMENTS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY order_id
+                                        ORDER BY event_time, received_at, seq) AS rn
+           FROM order_events WHERE event_type IN ('create', 'pay')),
+     c AS (SELECT * FROM o WHERE event_type = 'create'),
+     p AS (SELECT * FROM o WHERE event_type = 'pay'),
+     n AS (SELECT c.*, (SELECT min(p.rn) FROM p WHERE p.order_id = c.order_id AND p.rn > c.rn)
+                  AS prn FROM c)
+SELECT n.order_id, n.seq AS create_seq, n.event_time AS create_time, p.seq AS pay_seq,
+       p.event_time AS pay_time, p.event_time - (n.event_time + 5000) AS late_by_ms
+FROM n JOIN p ON p.order_id = n.order_id AND p.rn = n.prn
+WHERE p.event_time >= n.event_time + 5000 AND p.event_time < n.event_time + 3600000
+"""
+
 RUNNING_ORDER_EVENT_COUNTS_SQL = """
 SELECT seq, event_type, CAST(count(*) OVER (PARTITION BY event_type ORDER BY received_at, seq
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
@@ -135,6 +151,25 @@ def order_payment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
               .cast("double")).alias("mean_pay_ms"))
 
 
+def order_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creations that timed out but were paid within the hour, and how late.
+
+    The payment is the create's first later payment (the one that decides
+    its outcome); it is late when it came at or after the five-second
+    deadline and less than an hour after creation.
+    """
+    pairs = first_follower(_events(spark, data_dir), F.col("event_type") == F.lit("create"),
+                           F.col("event_type") == F.lit("pay"), keys=["order_id"],
+                           time_col="event_time", order=ORDER, within=LATE_PAY_WITHIN_MS,
+                           carry=["seq", "event_time"])
+    deadline = F.col("start.event_time") + F.lit(PAY_WITHIN_MS)
+    return pairs.where(F.col("matched") & (F.col("follower.event_time") >= deadline)).select(
+        "order_id", F.col("start.seq").alias("create_seq"),
+        F.col("start.event_time").alias("create_time"), F.col("follower.seq").alias("pay_seq"),
+        F.col("follower.event_time").alias("pay_time"),
+        (F.col("follower.event_time") - deadline).alias("late_by_ms"))
+
+
 def running_order_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event in arrival order, the running count of its type."""
     events = _events(spark, data_dir).select("seq", "event_type", "received_at") \

@@ -32,6 +32,7 @@ CASES = [
     (orders.order_payment_daily, orders.ORDER_PAYMENT_DAILY_SQL),
     (orders.running_order_event_counts, orders.RUNNING_ORDER_EVENT_COUNTS_SQL),
     (orders.order_event_dedup, orders.ORDER_EVENT_DEDUP_SQL),
+    (orders.order_late_payments, orders.ORDER_LATE_PAYMENTS_SQL),
     (ticks.tick_window_close, ticks.TICK_WINDOW_CLOSE_SQL),
     (ticks.late_ticks, ticks.LATE_TICKS_SQL),
     (ticks.tick_window_contents, ticks.TICK_WINDOW_CONTENTS_SQL),
