@@ -21,6 +21,7 @@ from eventide.operators.ordered import max_before, time_chunk
 from eventide.operators.windows import window_start
 from eventide.plans.sensors import (ARRIVAL, ARRIVAL_CHUNK_SECONDS, COLUMNS, FEED_GAP_MS,
                                     JUMP_THRESHOLD, MINUTE_MS)
+from eventide.streaming import windows
 from eventide.streaming.joins import stream_interval_join
 from eventide.streaming.runtime import run_until_done, use_rocksdb_state
 from eventide.streaming.state import PreviousValueAlerts
@@ -144,14 +145,12 @@ def write_tagged_readings(readings: DataFrame, out_dir: str, checkpoint: str) ->
     return readings.sparkSession.read.schema(schema).parquet(f"{out_dir}/rows")
 
 
-def on_time_windows(tagged: DataFrame) -> DataFrame:
-    """Minute window counts per sensor over the on-time rows."""
-    on_time = tagged.where(~F.col("late"))
-    return on_time.groupBy("sensor_id",
-                           window_start("time_stamp", MINUTE_MS).alias("window_start")) \
-        .agg(F.count(F.lit(1)).alias("reading_count")) \
-        .select("sensor_id", "window_start",
-                (F.col("window_start") + MINUTE_MS).alias("window_end"), "reading_count")
+def write_on_time_window_counts(on_time: DataFrame, out_dir: str,
+                                checkpoint: str) -> DataFrame:
+    """Native minute-window counts per sensor over a stream of on-time readings."""
+    counts = windows.window_count_stream(on_time, "sensor_id", "time_stamp", "ms",
+                                         MINUTE_MS // 1000, "reading_count")
+    return windows.write_window_counts(counts, out_dir, checkpoint)
 
 
 def upsert_latest_batch(table: str):

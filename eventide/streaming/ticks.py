@@ -9,14 +9,14 @@ in native tumbling windows, appending each window when it closes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventide.plans.ticks import ARRIVAL, ARRIVAL_CHUNK_SECONDS, WINDOW_SECONDS, \
-    parse_tick_lines, window_counts
-from eventide.operators.windows import window_start
+    parse_tick_lines
+from eventide.streaming import windows
 from eventide.streaming.runtime import run_until_done
 from eventide.streaming.sensors import late_tagging_batch
 
+
 def write_tagged_ticks(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Tag late tick lines of a stream; return all parsed lines with ``late``."""
     parsed = parse_tick_lines(lines).where("parsed").select("seq", "key", "t", "received_at")
@@ -29,31 +29,10 @@ def write_tagged_ticks(lines: DataFrame, out_dir: str, checkpoint: str) -> DataF
 
 
 def window_count_stream(on_time: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
-    """Native tumbling-window counts over a stream of on-time tick lines.
-
-    ``on_time`` holds lines the late tagger kept (``key``, ``t`` in seconds).
-    The watermark trails the largest event time by one window: an on-time
-    line's window was still open when it arrived, so it is never behind the
-    watermark, and each window is appended once the watermark passes its end.
-    """
-    stamped = on_time.withColumn("ts", F.timestamp_seconds("t")) \
-        .withWatermark("ts", f"{size} seconds")
-    counts = stamped.groupBy("key", F.window("ts", f"{size} seconds").alias("w")) \
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    return counts.select("key", F.unix_millis("w.start").alias("window_start"),
-                         F.unix_millis("w.end").alias("window_end"), "line_count")
-
-
-def tick_windows(tagged: DataFrame) -> DataFrame:
-    """Counts per key and ten-second window over on-time lines."""
-    on_time = tagged.where(~F.col("late")) \
-        .withColumn("window_start", window_start("t", WINDOW_SECONDS))
-    return window_counts(on_time)
+    """Native ten-second window counts over a stream of on-time tick lines."""
+    return windows.window_count_stream(on_time, "key", "t", "s", size, "line_count")
 
 
 def write_window_counts(on_time: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Append closed windows of on-time lines to a table at ``out_dir``; return it."""
-    counts = window_count_stream(on_time)
-    run_until_done(counts.writeStream.format("parquet").option("path", out_dir)
-                   .outputMode("append"), checkpoint)
-    return on_time.sparkSession.read.schema(counts.schema).parquet(out_dir)
+    return windows.write_window_counts(window_count_stream(on_time), out_dir, checkpoint)

@@ -1,0 +1,38 @@
+"""Native tumbling windows over a stream of on-time rows.
+
+The late tagger (:func:`eventide.streaming.sensors.late_tagging_batch`) keeps a
+row only if its window was still open when it arrived, i.e. its window ends
+after the largest event time seen before it.  A watermark that trails the
+largest event time by one window is therefore never ahead of an on-time row,
+so Spark's own window aggregation drops none of them, and in append mode it
+emits each window once the watermark has passed its end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventide.streaming.runtime import run_until_done, to_timestamp
+
+
+def window_count_stream(on_time: DataFrame, key: str, time_col: str, unit: str,
+                        size_seconds: int, count_col: str) -> DataFrame:
+    """Per ``key`` and tumbling window, the number of on-time rows.
+
+    ``time_col`` is an epoch number in ``unit`` ('s' or 'ms'); window bounds
+    come out in epoch ms.
+    """
+    stamped = on_time.withColumn("ts", to_timestamp(F.col(time_col), unit)) \
+        .withWatermark("ts", f"{size_seconds} seconds")
+    counts = stamped.groupBy(key, F.window("ts", f"{size_seconds} seconds").alias("w")) \
+        .agg(F.count(F.lit(1)).alias(count_col))
+    return counts.select(key, F.unix_millis("w.start").alias("window_start"),
+                         F.unix_millis("w.end").alias("window_end"), count_col)
+
+
+def write_window_counts(counts: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Append closed windows to a table at ``out_dir``; return the table."""
+    run_until_done(counts.writeStream.format("parquet").option("path", out_dir)
+                   .outputMode("append"), checkpoint)
+    return counts.sparkSession.read.schema(counts.schema).parquet(out_dir)
