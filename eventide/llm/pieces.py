@@ -39,7 +39,9 @@ CHUNK_CHARS = 1 << 14
 CACHED_PAIRS = 300_000
 #: Words that are encoded in one call, and characters of short texts that are encoded together.
 JOINED_WORDS = 1000
-BATCH_CHARS = 16 << 20
+BATCH_CHARS = 8 << 20
+#: Texts that are decoded together.
+DECODED_ROWS = 512
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"  # how pieces write a space
 
@@ -56,12 +58,33 @@ class Pieces:
         self.ids = {self.model.id_to_piece(i).replace(_SPACE, " "): i for i in range(n) if not (
             self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i))}
         self.longest = max(map(len, self.ids))
+        shown = [self._shown(i) for i in range(n)]
+        self.bytes = np.frombuffer(b"".join(shown), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, shown)])
         self.line_break = self.model.encode("\n")[-1]
         self.pairs: dict[tuple[str, str], bool] = {}
         for piece in self.ids:
             if " " in piece.lstrip(" ") or len(piece) > 1 and any(c not in self.ids for c in piece):
                 raise ValueError(f"this model has a piece over a word's start or of unknown characters: {piece!r}")
 
+    def _shown(self, i: int) -> bytes:
+        """What the piece ``i`` stands for in a decoded text."""
+        if self.model.is_byte(i):
+            return bytes([int(self.model.id_to_piece(i)[3:5], 16)])
+        if self.model.is_control(i):
+            return b""
+        return self.model.id_to_piece(i).replace(_SPACE, " ").encode() if not self.model.is_unknown(i) else b" \xe2\x81\x87 "
+
+    def decode(self, tokens: pa.ListArray) -> list[str | None]:
+        """The texts of lists of ids, without the space that encoding puts before a text."""
+        flat = tokens.flatten().to_numpy(zero_copy_only=False)
+        count = (self.offsets[1:] - self.offsets[:-1])[flat]
+        ends = np.append(0, np.cumsum(count))
+        data = self.bytes[np.repeat(self.offsets[flat] - ends[:-1], count) + np.arange(ends[-1])].tobytes()
+        at = ends[np.append(0, np.cumsum([len(x) if x.is_valid else 0 for x in tokens]))]
+        return [data[a:b].decode("utf-8", "replace").removeprefix(" ") if x.is_valid else None
+                for a, b, x in zip(at.tolist(), at[1:].tolist(), tokens)]
+
     def fragments(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of parts of texts without line breaks, one after the other, and where each starts.
 
@@ -173,8 +196,12 @@ class Pieces:
             matrix[[k for k in range(len(ins)) if mask >> k & 1], j] = 0
         return matrix
 
-    def trace(self, text: str, start: int, end: int, into: int, out: int) -> list[int]:
-        """Ids of the pieces that start in ``start..end``, given the numbers of its states."""
+    def trace(self, text: str, start: int, end: int, into: int, out: int) -> tuple[list[int], str, list[int]]:
+        """The pieces that start in ``start..end``, given the numbers of its states.
+
+        Returns the ids before the first cut, the text between cuts, which is still to be
+        encoded, and the ids after the last cut.
+        """
         def path(origin: State, goal: State) -> list[int]:
             _, before = self.reach(text, {origin: 1}, goal[1])
             found = []
@@ -188,14 +215,14 @@ class Pieces:
         a, b = self.states(text, end)[out]
         goal, cuts = (end + a, end + b), self.cuts(text, start, end)
         if not cuts:
-            return path(origin, goal)
+            return path(origin, goal), "", []
         first, last = cuts
         head: list[int] = []
         if origin[1] < first:
             masks, _ = self.reach(text, {origin: 1}, first)
             head = path(origin, next(p for p in masks if p[1] == first))
         tail = [] if goal[0] == goal[1] else path((last, last), goal)
-        return head + self.encode([text[first:last]])[0].as_py() + tail
+        return head, text[first:last], tail
 
 
 @lru_cache(maxsize=2)
@@ -222,7 +249,7 @@ def scan(matrices: list[np.ndarray]) -> list[int]:
 def _giant_tokens(docs: DataFrame, model_file: str, chunk: int, work: Workspace) -> DataFrame:
     """``key, ids`` of each distinct text of ``docs(key, text)``, encoded in chunks."""
     margin = load(model_file).longest
-    text = F.concat(F.lit(" "), F.translate("text", _SPACE, " "))
+    text = F.concat(F.lit(" "), F.replace(F.col("text"), F.lit(_SPACE), F.lit(" ")))
     cut = docs.dropDuplicates(["key"]).select("key", text.alias("text")).select(
         "key", "text", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk).cast("int"))).alias("no"))
     begin = F.greatest(F.col("no") * chunk - margin, F.lit(0))
@@ -251,10 +278,15 @@ def _giant_tokens(docs: DataFrame, model_file: str, chunk: int, work: Workspace)
     def traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model_file)
         for batch in batches:
-            ids = [pieces.trace(*span, into, out) for span, into, out in zip(
-                spans(batch), batch["into"].to_pylist(), batch["out"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["no"], pa.array(ids, pa.list_(pa.int32()))],
-                                             ["key", "no", "ids"])
+            for at in range(0, batch.num_rows, BATCH_CHARS // chunk):
+                part = batch.slice(at, BATCH_CHARS // chunk)
+                found = [pieces.trace(*span, into, out) for span, into, out in zip(
+                    spans(part), part["into"].to_pylist(), part["out"].to_pylist())]
+                inner = pieces.encode([text for _, text, _ in found])
+                ids = [np.concatenate([head, x.values.to_numpy(), tail]).astype(np.int32)
+                       for (head, _, tail), x in zip(found, inner)]
+                yield pa.RecordBatch.from_arrays([part["key"], part["no"], pa.array(ids, pa.list_(pa.int32()))],
+                                                 ["key", "no", "ids"])
 
     states = chunks.mapInArrow(transfers, "key string, no int, ins int, matrix array<double>") \
         .groupBy("key").applyInPandas(choose, "key string, no int, into int, out int")
@@ -299,9 +331,10 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK_CHARS) -> DataFr
 def decode(tokens: DataFrame, model_file: str) -> DataFrame:
     """``tokens`` with a column ``text`` decoded from ``token_ids``; null ids give a null text."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = load(model_file).model
+        pieces = load(model_file)
         for ids in batches:
-            yield pa.array([None if x is None else model.decode(x) for x in ids.to_pylist()], pa.string())
+            yield pa.array([text for at in range(0, len(ids), DECODED_ROWS)
+                            for text in pieces.decode(ids.slice(at, DECODED_ROWS))], pa.string())
 
     name = free_name(tokens.drop("text"), "text")
     return tokens.withColumn(name, F.arrow_udf(run, "string")("token_ids"))
