@@ -36,8 +36,8 @@ class Workspace:
         self._count = 0
 
     def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
-        """Write ``df`` once and return it as read back."""
-        return self.spark.read.parquet(self.write(df, *partition_by))
+        """Write ``df`` once and return it as read back; an empty partitioned table has no files."""
+        return self.spark.read.schema(df.schema).parquet(self.write(df, *partition_by))
 
     def write(self, df: DataFrame, *partition_by: str) -> str:
         """Write ``df`` into a new table of this workspace and return its path."""

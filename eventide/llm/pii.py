@@ -5,7 +5,7 @@ protected entities.  Information theory then finds what else discloses them: a t
 stands near an entity far more often than its frequency in the corpus explains carries
 information about it.  The share of the entity's own information that a term reveals is
 
-    disclosure = log(p(term | near entity) / p(term)) / -log p(entity)
+    disclosure = log(p(term | near entity) / p(term nearby)) / -log p(entity nearby)
 
 Terms above ``remove`` are removed, those above ``generalise`` become a general label.
 Evidence counts distinct surroundings, so that copies of a text prove nothing.
@@ -133,8 +133,9 @@ def disclosing_terms(docs: DataFrame, work: Workspace, generalise: float = 0.7,
     uses = work.store(docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term")
                       .agg(F.count("*").alias("uses")))
     total = uses.agg(F.sum("uses")).first()[0] or 1
-    chance = F.least(F.lit(1.0), F.col("uses") * 2.0 * NEAR_WORDS / total)
-    share = F.log(F.col("together") / F.col("seen") / chance) / F.log(F.greatest(total / F.col("seen"), F.lit(2.0)))
+    near_any = 2.0 * NEAR_WORDS / total  # the chance that a given word stands near a random place
+    share = F.log(F.col("together") / F.col("seen") / F.least(F.lit(1.0), F.col("uses") * near_any)) \
+        / F.log(F.greatest(1 / (F.col("seen") * near_any), F.lit(2.0)))
     general = F.element_at(F.create_map(*[F.lit(x) for pair in LABELS.items() for x in pair]), F.col("kind"))
     best = F.max(F.struct("share", "entity", F.when(F.col("share") >= remove, "").otherwise(general).alias("label")))
     return work.store(pairs.join(uses, "term").withColumn("share", share).where(F.col("share") >= generalise)
