@@ -16,6 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _minus(time: Column, offset: int) -> Column:
+    """``time - offset``, stopping at the ends of the 64-bit range."""
+    end = -(1 << 63) if offset > 0 else (1 << 63) - 1
+    return F.when(time.isNotNull(), F.coalesce(F.try_subtract(time, F.lit(offset)), F.lit(end)))
+
+
 def bucketed(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]],
               left_time: str, right_time: str, lower: int, upper: int,
               width: int | None) -> tuple[DataFrame, DataFrame, Column]:
@@ -26,12 +32,12 @@ def bucketed(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]],
     lt, rt = F.col(left_time), F.col(right_time)
     left_b = left.withColumn("_ljb", F.floor(lt / F.lit(width)))
     right_b = right.withColumn(
-        "_rjb", F.explode(F.sequence(F.floor((rt - F.lit(upper)) / F.lit(width)),
-                                     F.floor((rt - F.lit(lower)) / F.lit(width)))))
+        "_rjb", F.explode(F.sequence(F.floor(_minus(rt, upper) / F.lit(width)),
+                                     F.floor(_minus(rt, lower) / F.lit(width)))))
     cond = F.col("_ljb") == F.col("_rjb")
     for lk, rk in keys:
         cond = cond & (F.col(lk) == F.col(rk))
-    cond = cond & (rt - lt).between(lower, upper)
+    cond = cond & F.try_subtract(rt, lt).between(lower, upper)
     return left_b, right_b, cond
 
 

@@ -40,8 +40,10 @@ def extend_buckets(df: DataFrame, time_col: str, bucket: int, reach: int) -> Dat
     if reach > bucket:
         raise ValueError("reach must not exceed the bucket width")
     t = F.col(time_col)
-    own = F.floor(t / F.lit(bucket))
-    copied = (t - own * F.lit(bucket)) < F.lit(reach)
+    # Exact for the whole 64-bit range; the quotient rounds towards zero.
+    below = (t < 0) & (F.pmod(t, F.lit(bucket)) != 0)
+    own = F.call_function("div", t, F.lit(bucket)) - F.when(below, 1).otherwise(0)
+    copied = F.pmod(t, F.lit(bucket)) < F.lit(reach)
     return df.withColumn("_own_bucket", own) \
         .withColumn("_bucket", F.explode(F.when(copied, F.array(own, own - 1))
                                          .otherwise(F.array(own)))) \
@@ -74,7 +76,7 @@ def match_sequence(df: DataFrame, steps: list[Column], *, keys: list[str],
         matched = matched & F.coalesce(F.lead(f"_p{i}", i).over(w), F.lit(False))
         cols.append(F.lead("_row", i).over(w).alias(f"step{i}"))
     last_time = F.lead(time_col, n - 1).over(w)
-    matched = matched & ((last_time - F.col(time_col)) < F.lit(within))
+    matched = matched & (F.try_subtract(last_time, F.col(time_col)) < F.lit(within))
     return ext.select(matched.alias("_m"), *cols).where("_m").drop("_m")
 
 
@@ -106,7 +108,7 @@ def first_follower(df: DataFrame, is_start: Column, is_follower: Column, *,
                       ignorenulls=True).over(later)
     paired = ext.withColumn("_next", follower).where("_start AND _orig")
     matched = F.col("_next").isNotNull() & \
-        ((F.col("_next._t") - F.col(time_col)) < F.lit(within))
+        F.coalesce(F.try_subtract(F.col("_next._t"), F.col(time_col)) < F.lit(within), F.lit(False))
     return paired.select(*keys, F.col("_row").alias("start"),
                          F.when(matched, F.col("_next.r")).alias("follower"),
                          matched.alias("matched"))

@@ -9,7 +9,7 @@ lines leave the windows and go to their own output instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import strict_long
@@ -97,11 +97,18 @@ def write_tagged(tagged: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]
     return stored.where(~F.col("late")), stored.where(F.col("late"))
 
 
+def _millis(seconds: Column) -> Column:
+    return F.try_multiply(seconds, F.lit(1000).cast("long"))
+
+
 def window_counts(on_time: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
-    """Per key and window, the number of on-time lines, bounds in epoch ms."""
+    """Per key and window, the number of on-time lines, bounds in epoch ms.
+
+    Bounds that milliseconds can't express in 64 bits are null.
+    """
     return on_time.groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("line_count")) \
-        .select("key", (F.col("window_start") * 1000).alias("window_start"),
-                ((F.col("window_start") + size) * 1000).alias("window_end"), "line_count")
+        .select("key", _millis(F.col("window_start")).alias("window_start"),
+                _millis(F.col("window_start") + size).alias("window_end"), "line_count")
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +134,13 @@ def tick_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time = tagged_ticks(_ticks(spark, data_dir)).where(~F.col("late"))
     return on_time.groupBy("key", "window_start") \
         .agg(F.sort_array(F.collect_list("t")).alias("times")) \
-        .select("key", (F.col("window_start") * 1000).alias("window_start"), "times")
+        .select("key", _millis(F.col("window_start")).alias("window_start"), "times")
 
 
 def late_share_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event-time hour: parsed lines, late lines and their share."""
     tagged = tagged_ticks(_ticks(spark, data_dir))
-    return tagged.groupBy((window_start("t", 3600) * 1000).alias("hour_start")).agg(
+    return tagged.groupBy(_millis(window_start("t", 3600)).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("late"), 1)).alias("late_lines")) \
         .withColumn("late_share", F.col("late_lines") / F.col("lines"))
