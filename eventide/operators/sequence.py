@@ -30,6 +30,14 @@ def default_bucket(within: int) -> int:
     return max(int(within) * 8, 1)
 
 
+def own_bucket(time_col: str, bucket: int) -> Column:
+    """Number of the ``bucket``-wide slice of event time that holds ``time_col``."""
+    t = F.col(time_col)
+    # Exact for the whole 64-bit range; the quotient rounds towards zero.
+    below = (t < 0) & (F.pmod(t, F.lit(bucket)) != 0)
+    return F.call_function("div", t, F.lit(bucket)) - F.when(below, 1).otherwise(0)
+
+
 def extend_buckets(df: DataFrame, time_col: str, bucket: int, reach: int) -> DataFrame:
     """Add ``_bucket`` and ``_orig``; copy each bucket's first ``reach`` back.
 
@@ -39,11 +47,8 @@ def extend_buckets(df: DataFrame, time_col: str, bucket: int, reach: int) -> Dat
     """
     if reach > bucket:
         raise ValueError("reach must not exceed the bucket width")
-    t = F.col(time_col)
-    # Exact for the whole 64-bit range; the quotient rounds towards zero.
-    below = (t < 0) & (F.pmod(t, F.lit(bucket)) != 0)
-    own = F.call_function("div", t, F.lit(bucket)) - F.when(below, 1).otherwise(0)
-    copied = F.pmod(t, F.lit(bucket)) < F.lit(reach)
+    own = own_bucket(time_col, bucket)
+    copied = F.pmod(F.col(time_col), F.lit(bucket)) < F.lit(reach)
     return df.withColumn("_own_bucket", own) \
         .withColumn("_bucket", F.explode(F.when(copied, F.array(own, own - 1))
                                          .otherwise(F.array(own)))) \

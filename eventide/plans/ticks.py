@@ -106,9 +106,14 @@ def window_counts(on_time: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
 
     Bounds that milliseconds can't express in 64 bits are null.
     """
-    return on_time.groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("line_count")) \
-        .select("key", _millis(F.col("window_start")).alias("window_start"),
-                _millis(F.col("window_start") + size).alias("window_end"), "line_count")
+    counts = on_time.groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("line_count"))
+    return with_bounds(counts, size)
+
+
+def with_bounds(counts: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
+    """Window counts with both bounds in epoch ms, from ``window_start`` in seconds."""
+    return counts.select("key", _millis(F.col("window_start")).alias("window_start"),
+                         _millis(F.col("window_start") + size).alias("window_end"), "line_count")
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Line, CSV, folder-stream and message-topic sources.
 
 Streams read from folders pick up new files in modification-time order, so a
-folder that receives files over time is replayed in arrival order; cap the
-files per trigger to bound each micro-batch.  A topic is read through Spark's
+folder that receives files over time is replayed in arrival order.  By default a
+micro-batch takes all files that have arrived; ``files_per_trigger`` bounds it.  A topic is read through Spark's
 Kafka source; its ``value`` bytes stay binary until a parser decodes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -17,10 +18,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
+
+
+def line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded stream of the lines of files arriving in ``folder``."""
-    return spark.readStream.option("lineSep", "\n") \
-        .option("maxFilesPerTrigger", files_per_trigger).text(folder)
+    return _file_stream(spark, files_per_trigger).option("lineSep", "\n").text(folder)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -30,18 +35,16 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def csv_stream(spark: SparkSession, folder: str, schema: StructType | str,
-               files_per_trigger: int = 1) -> DataFrame:
+               files_per_trigger: int | None = None) -> DataFrame:
     """Headerless CSV files arriving in ``folder``, read with a declared schema."""
-    return spark.readStream.schema(schema).option("header", False) \
-        .option("mode", "DROPMALFORMED").option("maxFilesPerTrigger", files_per_trigger) \
-        .csv(folder)
+    return _file_stream(spark, files_per_trigger).schema(schema).option("header", False) \
+        .option("mode", "DROPMALFORMED").csv(folder)
 
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType | str,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger) \
-        .parquet(folder)
+    return _file_stream(spark, files_per_trigger).schema(schema).parquet(folder)
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str,

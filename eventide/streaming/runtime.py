@@ -22,6 +22,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventide.session import ship_package
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State groups of the sharded operators.  Rows find their state by a hash modulo
+# this number, so it is the same on every cluster and at every restart.
+STATE_SHARDS = 128
 _UNIT_PER_SECOND = {"s": 1, "ms": 1000}
 
 

@@ -21,8 +21,8 @@ from eventide.operators.ordered import max_before, time_chunk
 from eventide.operators.windows import window_start
 from eventide.plans.sensors import (ARRIVAL, ARRIVAL_CHUNK_SECONDS, COLUMNS, FEED_GAP_MS,
                                     JUMP_THRESHOLD, MINUTE_MS)
-from eventide.streaming import windows
 from eventide.streaming.joins import stream_interval_join
+from eventide.streaming.late import late_interval_pairs
 from eventide.streaming.runtime import run_until_done, use_rocksdb_state
 from eventide.streaming.state import PreviousValueAlerts
 
@@ -51,29 +51,40 @@ def write_jump_alerts(readings: DataFrame, out_dir: str, checkpoint: str) -> Dat
     return readings.sparkSession.read.schema(alerts.schema).parquet(out_dir)
 
 
-def feed_pair_stream(readings_a: DataFrame, readings_b: DataFrame,
-                     gap: int = FEED_GAP_MS, lateness: int = LATENESS_MS) -> DataFrame:
-    """Stream of feed a / feed b pairs of one sensor within ``gap`` ms."""
+def _feed_pairs(join, readings_a: DataFrame, readings_b: DataFrame, gap: int,
+                lateness: int) -> DataFrame:
     left = readings_a.where(F.col("feed") == "a").select(
         F.col("reading_id").alias("left_id"), "sensor_id",
         F.col("time_stamp").alias("left_time"), F.col("received_at").alias("left_arrival"))
     right = readings_b.where(F.col("feed") == "b").select(
         F.col("reading_id").alias("right_id"), F.col("sensor_id").alias("right_sensor"),
         F.col("time_stamp").alias("right_time"), F.col("received_at").alias("right_arrival"))
-    pairs = stream_interval_join(left, right, [("sensor_id", "right_sensor")], "left_time",
-                                 "right_time", -gap, gap, unit="ms",
-                                 left_arrival="left_arrival", right_arrival="right_arrival",
-                                 lateness=lateness)
+    pairs = join(left, right, [("sensor_id", "right_sensor")], "left_time", "right_time",
+                 -gap, gap, unit="ms", left_arrival="left_arrival",
+                 right_arrival="right_arrival", lateness=lateness)
     return pairs.select("left_id", "right_id", "sensor_id", "left_time", "right_time")
 
 
+def feed_pair_stream(readings_a: DataFrame, readings_b: DataFrame,
+                     gap: int = FEED_GAP_MS, lateness: int = LATENESS_MS) -> DataFrame:
+    """Stream of feed a / feed b pairs of one sensor within ``gap`` ms."""
+    return _feed_pairs(stream_interval_join, readings_a, readings_b, gap, lateness)
+
+
 def write_feed_pairs(readings_a: DataFrame, readings_b: DataFrame, out_dir: str,
-                     checkpoint: str) -> DataFrame:
-    """Append feed pairs to a table at ``out_dir``; return the table."""
-    pairs = feed_pair_stream(readings_a, readings_b)
+                     checkpoint: str, history: DataFrame,
+                     lateness: int = LATENESS_MS) -> DataFrame:
+    """Append feed pairs to a table at ``out_dir``; return all pairs so far.
+
+    ``history`` is the stored readings that the streams read; the pairs of readings
+    beyond ``lateness`` come from there.
+    """
+    pairs = feed_pair_stream(readings_a, readings_b, lateness=lateness)
     run_until_done(pairs.writeStream.format("parquet").option("path", out_dir)
                    .outputMode("append"), checkpoint)
-    return readings_a.sparkSession.read.schema(pairs.schema).parquet(out_dir)
+    stored = readings_a.sparkSession.read.schema(pairs.schema).parquet(out_dir)
+    return stored.unionByName(
+        _feed_pairs(late_interval_pairs, history, history, FEED_GAP_MS, lateness))
 
 
 def with_field(schema: StructType, name: str, kind=None) -> StructType:
@@ -88,13 +99,14 @@ def _read_or_none(spark, path: str, schema) -> DataFrame | None:
         return None
 
 
-def late_tagging_batch(out_dir: str, time_col: str, size: int, order: list[str],
+def late_tagging_batch(out_dir: str, key: str, time_col: str, size: int, order: list[str],
                        columns: list[str], chunk_seconds: int):
-    """A ``foreachBatch`` function tagging late rows of each micro-batch.
+    """A ``foreachBatch`` function that tags late rows and counts the others by window.
 
-    Rows go to ``out_dir/rows/batch=<id>/late=<flag>``; the largest event time
-    after each batch goes to ``out_dir/progress/batch=<id>``.  Both writes
-    replace an earlier attempt of the same batch, so replays are harmless.
+    Rows go to ``out_dir/rows/batch=<id>/late=<flag>``, the batch's on-time rows per
+    ``key`` and window to ``out_dir/counts/batch=<id>``, and the largest event time
+    after the batch to ``out_dir/progress/batch=<id>``.  All of them replace an earlier
+    attempt of the same batch, so a replay counts nothing twice.
     The batch is cached, as it is read twice (rows and largest time).
     """
     def tag(batch: DataFrame, batch_id: int) -> None:
@@ -127,6 +139,11 @@ def late_tagging_batch(out_dir: str, time_col: str, size: int, order: list[str],
         tagged = seen.withColumn("late", F.coalesce(end <= F.col("_seen"), F.lit(False)))
         tagged.select(*columns, "late").write.mode("overwrite").partitionBy("late") \
             .parquet(f"{out_dir}/rows/batch={batch_id}")
+        stored = spark.read.schema(with_field(batch.select(*columns).schema, "late", BooleanType())) \
+            .parquet(f"{out_dir}/rows/batch={batch_id}")
+        stored.where(~F.col("late")).groupBy(key, window_start(time_col, size).alias("window_start")) \
+            .agg(F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}")
         top = batch.agg(F.max(time_col).alias("seen")).first()[0]
         known = [v for v in (prior, top) if v is not None]
         best = max(known) if known else None
@@ -138,19 +155,25 @@ def late_tagging_batch(out_dir: str, time_col: str, size: int, order: list[str],
 def write_tagged_readings(readings: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Tag late readings of a stream; return all rows with ``late``."""
     run_until_done(readings.writeStream.foreachBatch(
-        late_tagging_batch(out_dir, "time_stamp", MINUTE_MS, ARRIVAL, COLUMNS,
+        late_tagging_batch(out_dir, "sensor_id", "time_stamp", MINUTE_MS, ARRIVAL, COLUMNS,
                            ARRIVAL_CHUNK_SECONDS)), checkpoint)
     schema = with_field(with_field(readings.select(*COLUMNS).schema, "batch"), "late",
                         BooleanType())
     return readings.sparkSession.read.schema(schema).parquet(f"{out_dir}/rows")
 
 
-def write_on_time_window_counts(on_time: DataFrame, out_dir: str,
-                                checkpoint: str) -> DataFrame:
-    """Native minute-window counts per sensor over a stream of on-time readings."""
-    counts = windows.window_count_stream(on_time, "sensor_id", "time_stamp", "ms",
-                                         MINUTE_MS // 1000, "reading_count")
-    return windows.write_window_counts(counts, out_dir, checkpoint)
+def tagged_window_counts(spark, out_dir: str, key: str) -> DataFrame:
+    """On-time rows per ``key`` and window so far: the sum of what each batch counted."""
+    counts = spark.read.schema(f"{key} string, window_start bigint, rows bigint") \
+        .parquet(f"{out_dir}/counts")
+    return counts.groupBy(key, "window_start").agg(F.sum("rows").alias("rows"))
+
+
+def on_time_window_counts(spark, out_dir: str) -> DataFrame:
+    """Minute windows per sensor of the on-time readings tagged under ``out_dir``."""
+    return tagged_window_counts(spark, out_dir, "sensor_id").select(
+        "sensor_id", "window_start", (F.col("window_start") + MINUTE_MS).alias("window_end"),
+        F.col("rows").alias("reading_count"))
 
 
 def upsert_latest_batch(table: str):

@@ -2,37 +2,31 @@
 
 Each micro-batch is tagged against everything that arrived before it (see
 :func:`eventide.streaming.sensors.late_tagging_batch`); late lines go to their
-own output.  A second stream reads the on-time lines and counts them per key
-in native tumbling windows, appending each window when it closes.
+own output, and the on-time lines of each batch are counted per key and window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans.ticks import ARRIVAL, ARRIVAL_CHUNK_SECONDS, WINDOW_SECONDS, \
-    parse_tick_lines
-from eventide.streaming import windows
+    parse_tick_lines, with_bounds
 from eventide.streaming.runtime import run_until_done
-from eventide.streaming.sensors import late_tagging_batch
+from eventide.streaming.sensors import late_tagging_batch, tagged_window_counts
 
 
 def write_tagged_ticks(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Tag late tick lines of a stream; return all parsed lines with ``late``."""
     parsed = parse_tick_lines(lines).where("parsed").select("seq", "key", "t", "received_at")
     run_until_done(parsed.writeStream.foreachBatch(
-        late_tagging_batch(out_dir, "t", WINDOW_SECONDS, ARRIVAL,
+        late_tagging_batch(out_dir, "key", "t", WINDOW_SECONDS, ARRIVAL,
                            ["seq", "key", "t"], ARRIVAL_CHUNK_SECONDS)), checkpoint)
     return lines.sparkSession.read \
         .schema("seq bigint, key string, t bigint, batch bigint, late boolean") \
         .parquet(f"{out_dir}/rows")
 
 
-def window_count_stream(on_time: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
-    """Native ten-second window counts over a stream of on-time tick lines."""
-    return windows.window_count_stream(on_time, "key", "t", "s", size, "line_count")
-
-
-def write_window_counts(on_time: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Append closed windows of on-time lines to a table at ``out_dir``; return it."""
-    return windows.write_window_counts(window_count_stream(on_time), out_dir, checkpoint)
+def on_time_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Ten-second windows per key of the on-time lines tagged under ``out_dir``."""
+    return with_bounds(tagged_window_counts(spark, out_dir, "key")
+                       .withColumnRenamed("rows", "line_count"))

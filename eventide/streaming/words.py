@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.words import line_tokens
 from eventide.sinks import batch_writer, read_batches
-from eventide.streaming.runtime import run_until_done, state_partitions, use_rocksdb_state
+from eventide.streaming.runtime import STATE_SHARDS, run_until_done, use_rocksdb_state
 from eventide.streaming.state import running_counts
 
 
@@ -33,13 +33,12 @@ def write_word_totals(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFr
     return updates.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
 
 
-def running_count_stream(lines: DataFrame, shards: int | None = None) -> DataFrame:
+def running_count_stream(lines: DataFrame, shards: int = STATE_SHARDS) -> DataFrame:
     """Per token, in line order, the running count of its word.
 
-    Words are hashed into ``shards`` state groups (default: the shuffle
-    partitions); each group keeps the counts of all its words.
+    Words are hashed into ``shards`` state groups; each group keeps the counts
+    of all its words.  A query must resume with the number it started with.
     """
-    shards = shards or state_partitions(lines.sparkSession)
     toks = line_tokens(lines, "line_id").select(
         "line_id", F.col("token_pos").cast("int").alias("token_pos"), "token",
         F.pmod(F.xxhash64("token"), F.lit(shards)).alias("shard"))

@@ -26,7 +26,7 @@ def _arriving(spark, batches, schema):
     folder = tempfile.mkdtemp(prefix="eventide-stream-")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/in/b{i:03d}")
-    return table_stream(spark, f"{folder}/in/b*/*.parquet", schema), folder
+    return table_stream(spark, f"{folder}/in/b*/*.parquet", schema, files_per_trigger=1), folder
 
 
 def _run(df, folder):
