@@ -23,12 +23,12 @@ SYMMETRIC = (-10, 10)
 # Arrival-time slice used to split running sums of busy users.
 SPEND_CHUNK_SECONDS = 60
 
-_USABLE_SQL = """user_id IS NOT NULL AND regexp_full_match(event_time, '-?[0-9]+')
+USABLE_SQL = """user_id IS NOT NULL AND regexp_full_match(event_time, '-?[0-9]+')
       AND TRY_CAST(event_time AS BIGINT) IS NOT NULL"""
 
 CLICK_BROWSE_JOIN_SQL = f"""
-WITH c AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM click_log WHERE {_USABLE_SQL}),
-     b AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM browse_log WHERE {_USABLE_SQL})
+WITH c AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM click_log WHERE {USABLE_SQL}),
+     b AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM browse_log WHERE {USABLE_SQL})
 SELECT c.seq AS click_seq, b.seq AS browse_seq, c.user_id, c.t AS click_time,
        b.t AS browse_time, c.page_id, b.product_id,
        'UserClickLog(' || c.user_id || ',' || c.event_time || ',' || c.event_type || ','
@@ -39,16 +39,16 @@ FROM c JOIN b ON c.user_id = b.user_id AND b.t - c.t BETWEEN 0 AND 10
 """
 
 CLICK_BROWSE_SYMMETRIC_JOIN_SQL = f"""
-WITH c AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM click_log WHERE {_USABLE_SQL}),
-     b AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM browse_log WHERE {_USABLE_SQL})
+WITH c AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM click_log WHERE {USABLE_SQL}),
+     b AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM browse_log WHERE {USABLE_SQL})
 SELECT c.seq AS click_seq, b.seq AS browse_seq, c.user_id, c.t AS click_time,
        b.t AS browse_time, b.t - c.t AS offset_s
 FROM c JOIN b ON c.user_id = b.user_id AND b.t - c.t BETWEEN -10 AND 10
 """
 
 CLICK_TO_BROWSE_CONVERSION_SQL = f"""
-WITH c AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM click_log WHERE {_USABLE_SQL}),
-     b AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM browse_log WHERE {_USABLE_SQL}),
+WITH c AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM click_log WHERE {USABLE_SQL}),
+     b AS (SELECT *, CAST(event_time AS BIGINT) AS t FROM browse_log WHERE {USABLE_SQL}),
      flagged AS (SELECT c.page_id, EXISTS (SELECT 1 FROM b WHERE b.user_id = c.user_id
                    AND b.t - c.t BETWEEN 0 AND 10) AS conv FROM c)
 SELECT page_id, CAST(count(*) AS BIGINT) AS clicks,

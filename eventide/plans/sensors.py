@@ -178,6 +178,18 @@ WHERE rn = 1
 def readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_readings", list(cols) or COLUMNS)
 
+SERIES_MAX_AGE_MS = 300_000
+
+SENSOR_MINUTE_SERIES_SQL = f"""
+WITH u AS (SELECT * FROM sensor_readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+             AND temperature <> {SENTINEL} AND time_stamp >= {TIME_RANGE_MS[0]} AND time_stamp < {TIME_RANGE_MS[1]}),
+     m AS (SELECT u.*, (time_stamp + 59999) // 60000 * 60000 + k * 60000 AS minute FROM u, range(5) r(k))
+SELECT sensor_id, minute, temperature, minute - time_stamp AS age_ms FROM m
+WHERE minute - time_stamp < {SERIES_MAX_AGE_MS}
+QUALIFY row_number() OVER (PARTITION BY sensor_id, minute
+                           ORDER BY time_stamp DESC, received_at DESC, reading_id DESC) = 1
+"""
+
 
 def usable(temperature: Column) -> Column:
     """Temperature is neither null nor NaN (the sentinel -999.0 counts)."""
@@ -386,3 +398,29 @@ def sensor_reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     checked.write.mode("errorifexists").partitionBy("table").parquet(out)
     stored = spark.read.schema(checked.schema).parquet(out)
     return stored.select("reading_id", "sensor_id", "time_stamp", "reason")
+
+
+def minute_series(df: DataFrame, max_age: int = SERIES_MAX_AGE_MS) -> DataFrame:
+    """Each sensor's latest usable reading at every full minute, at most ``max_age`` old.
+
+    Only the last reading before each minute can be carried forward, so readings are
+    reduced to one per sensor and minute before they are.
+    """
+    t = F.col("time_stamp")
+    good = df.where(usable(F.col("temperature")) & (F.col("temperature") != SENTINEL)
+                    & (t >= TIME_RANGE_MS[0]) & (t < TIME_RANGE_MS[1]))
+    first = t + F.pmod(-t, F.lit(MINUTE_MS))
+    latest = F.max(F.struct("time_stamp", "received_at", "reading_id", "temperature")).alias("r")
+    last = good.groupBy("sensor_id", first.alias("first")).agg(latest)
+    minutes = F.sequence(F.col("first"), F.col("r.time_stamp") + F.lit(max_age - 1),
+                         F.lit(MINUTE_MS).cast("long"))
+    carried = last.select("sensor_id", F.explode(minutes).alias("minute"), "r") \
+        .groupBy("sensor_id", "minute").agg(F.max("r").alias("r"))
+    return carried.select("sensor_id", "minute", F.col("r.temperature").alias("temperature"),
+                          (F.col("minute") - F.col("r.time_stamp")).alias("age_ms"))
+
+
+def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings as a regular one-minute series, carried forward for up to five minutes."""
+    return minute_series(readings(spark, data_dir, "reading_id", "sensor_id", "time_stamp",
+                                  "temperature", "received_at"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def write_topic(df: DataFrame, servers: str, topic: str) -> None:
         .option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
+def topic_publisher(servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """A function publishing the column ``value`` of a frame to a Kafka topic."""
+    return partial(write_topic, servers=servers, topic=topic)
+
+
 def _print_rows(rows: Iterable) -> None:
     out = sys.stdout
     for row in rows:

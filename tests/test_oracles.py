@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import clicks, codes, logins, orders, sensors, ticks, topic, words
+from eventide.plans import activity, clicks, codes, logins, orders, sensors, ticks, topic, words
 
 from compare import assert_same_rows
 
@@ -50,6 +50,11 @@ CASES = [
     (sensors.sensor_feed_gap_stats, sensors.SENSOR_FEED_GAP_STATS_SQL),
     (sensors.sensor_reading_validation, sensors.SENSOR_READING_VALIDATION_SQL),
     (sensors.sensor_hourly_rollup, sensors.SENSOR_HOURLY_ROLLUP_SQL),
+    (sensors.sensor_minute_series, sensors.SENSOR_MINUTE_SERIES_SQL),
+    (activity.click_session_windows, activity.CLICK_SESSION_WINDOWS_SQL),
+    (activity.user_retention, activity.USER_RETENTION_SQL),
+    (activity.hot_pages, activity.HOT_PAGES_SQL),
+    (activity.account_takeover_report, activity.ACCOUNT_TAKEOVER_REPORT_SQL),
     (topic.sensor_line_parse, topic.SENSOR_LINE_PARSE_SQL),
     (topic.sensor_topic_quarantine, topic.SENSOR_TOPIC_QUARANTINE_SQL),
     (topic.sensor_table_filter, topic.SENSOR_TABLE_FILTER_SQL),

@@ -12,6 +12,7 @@ from eventide.plans.sensors import feed_pairs
 from eventide.sources.files import table_stream
 from eventide.streaming.orders import write_payment_outcomes
 from eventide.streaming.sensors import on_time_window_counts, late_tagging_batch, write_feed_pairs
+from eventide.streaming.topic import topic_etl_batch
 from eventide.streaming.words import write_running_counts
 
 EVENTS = "seq long, order_id string, event_type string, event_time long, received_at timestamp"
@@ -96,3 +97,15 @@ def test_repeated_batch_counts_once(spark):
     assert got == {0: 1, 60_000: 1}
     late = spark.read.parquet(f"{out}/rows").where(F.col("late") == "true").select("reading_id").collect()
     assert [r.reading_id for r in late] == [3]
+
+
+def test_topic_job_publishes_rendered_values(spark):
+    out = tempfile.mkdtemp(prefix="eventide-topic-") + "/out"
+    messages = spark.createDataFrame([(0, 1, bytearray(b"sensor_1,1547718199,35.8")),
+                                      (0, 2, bytearray(b"no reading"))],
+                                     "msg_partition int, msg_offset long, payload binary")
+    published = []
+    topic_etl_batch(out, lambda df: published.append((df.columns, df.collect())), console=False)(messages, 0)
+    assert [(c, [r.value for r in rows]) for c, rows in published] == \
+        [(["value"], ["SensorReading(sensor_1,1547718199,35.8)"])]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
