@@ -8,7 +8,8 @@ information about it.  The share of the entity's own information that a term rev
     disclosure = log(p(term | near entity) / p(term nearby)) / -log p(entity nearby)
 
 Terms above ``remove`` are removed, those above ``generalise`` become a general label.
-Evidence counts distinct surroundings, so that copies of a text prove nothing.
+Everything is counted over distinct texts, so that copies prove nothing and hide nothing.
+A line that different texts share, such as a signature, is evidence in each of them.
 
 Everything runs as DataFrame expressions; nothing leaves the JVM.
 """
@@ -37,7 +38,7 @@ TERM = "term"
 _NO_SPANS = "CAST(array() AS array<struct<start:int,rank:int,kind:string,end:int,value:string>>)"
 #: Words before and after an entity that count as near.
 NEAR_WORDS = 5
-#: Distinct surroundings in which a term must stand near an entity.
+#: Distinct surroundings, told apart by text, in which a term must stand near an entity.
 MIN_EVIDENCE = 3
 LABELS = {"email": "[email]", "ip": "[address]", "card": "[number]", "phone": "[phone]"}
 
@@ -108,15 +109,16 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _surroundings(docs: DataFrame) -> DataFrame:
-    """``kind, entity, around`` for each distinct set of words near a protected value."""
+def _surroundings(texts: DataFrame) -> DataFrame:
+    """``kind, entity, around, times`` for each set of words near a protected value in each text."""
     reach = 40 * NEAR_WORDS  # characters in which the words near are looked for
-    spans = docs.select("text", F.explode(base_spans(F.col("text"))).alias("s"))
+    spans = texts.select("text", F.explode(base_spans(F.col("text"))).alias("s"))
     left = _words(F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, least(s.start, {reach}))"))
     right = _words(F.expr(f"substring(text, s.end + 1, {reach})"))
     return spans.select(
-        F.col("s.kind").alias("kind"), F.lower("s.value").alias("entity"), F.array_distinct(F.concat(
-            F.slice(F.reverse(left), 1, NEAR_WORDS), F.slice(right, 1, NEAR_WORDS))).alias("around")).distinct()
+        F.xxhash64("text").alias("key"), F.col("s.kind").alias("kind"), F.lower("s.value").alias("entity"),
+        F.array_distinct(F.concat(F.slice(F.reverse(left), 1, NEAR_WORDS), F.slice(right, 1, NEAR_WORDS))).alias("around")) \
+        .groupBy("key", "kind", "entity", "around").agg(F.count("*").alias("times")).drop("key")
 
 
 def disclosing_terms(docs: DataFrame, work: Workspace, generalise: float = 0.7, remove: float = 0.9) -> DataFrame:
@@ -125,12 +127,15 @@ def disclosing_terms(docs: DataFrame, work: Workspace, generalise: float = 0.7,
     ``label`` is what replaces the term; it is empty for terms to remove.  A term that
     discloses several values is listed for the one that it says most about.
     """
-    near = work.store(_surroundings(docs))
-    entities = near.groupBy("kind", "entity").agg(F.count("*").alias("seen")).where(F.col("seen") >= MIN_EVIDENCE)
-    pairs = work.store(near.select("kind", "entity", F.explode("around").alias("term"))
-                       .groupBy("kind", "entity", "term").agg(F.count("*").alias("together"))
-                       .where(F.col("together") >= MIN_EVIDENCE).join(entities, ["kind", "entity"]))
-    uses = work.store(docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term")
+    texts = work.store(docs.select("text").distinct())
+    near = work.store(_surroundings(texts))
+    enough = F.count("*") >= MIN_EVIDENCE
+    entities = near.groupBy("kind", "entity").agg(F.sum("times").alias("seen"), enough.alias("enough")) \
+        .where("enough").drop("enough")
+    pairs = work.store(near.select("kind", "entity", "times", F.explode("around").alias("term"))
+                       .groupBy("kind", "entity", "term").agg(F.sum("times").alias("together"), enough.alias("enough"))
+                       .where("enough").drop("enough").join(entities, ["kind", "entity"]))
+    uses = work.store(texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term")
                       .agg(F.count("*").alias("uses")))
     total = uses.agg(F.sum("uses")).first()[0] or 1
     near_any = 2.0 * NEAR_WORDS / total  # the chance that a given word stands near a random place
@@ -159,7 +164,7 @@ def personal_data(docs: DataFrame, generalise: float = 0.7, remove: float = 0.9)
     key = F.xxhash64("text")
     # Texts with such terms; stored, so that Spark knows the size and can broadcast a small table.
     holders = work.store(own.select(key.alias("key"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-                         .distinct().join(terms, "term").groupBy("key").agg(
+                         .join(terms, "term").distinct().groupBy("key").agg(
                              F.map_from_entries(F.collect_list(F.struct("term", "label"))).alias("labels")))
     quoted = F.array_join(F.transform(F.map_keys("labels"), lambda t: F.concat(F.lit(r"\Q"), t, F.lit(r"\E"))), "|")
     pattern = F.concat(F.lit(r"(?iu)(?<![^\x20\x09-\x0D])(?:"), quoted, F.lit(r")(?![^\x20\x09-\x0D])"))

@@ -60,6 +60,21 @@ def test_terms_that_disclose_an_address(spark):
     assert all(not r.spans for i, r in got.items() if 6 <= i < 60)
 
 
+@pytest.mark.parametrize("copies, line", [(0, "w1 w2 w3 w4 Zorblax zor@x.example w5 w6 w7 w8 w9"), (60, "Zorblax zor@x.example")])
+def test_names_in_shared_lines_and_copied_texts(spark, copies, line):
+    # Made-up prose: a signature that several texts share, and a text with many copies.
+    rng = random.Random(3)
+
+    def prose(n):
+        return " ".join(f"w{rng.randrange(80)}" for _ in range(n))
+
+    texts = [f"{prose(60)} {line} {prose(60)}" for _ in range(6)]
+    rows = list(enumerate(texts + texts[:1] * copies + [prose(120) for _ in range(60)] + ["Zorblax was here"]))
+    got = pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {s.value for r in got for s in r.spans} == {"Zorblax", "zor@x.example"}
+    assert not any("Zorblax" in r.clean_text for r in got)
+
+
 @pytest.fixture(scope="module")
 def model():
     return pieces.load(pieces.default_model())
