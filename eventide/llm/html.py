@@ -182,6 +182,8 @@ def style_tree_noise(features: DataFrame) -> DataFrame:
 
     With ``m`` pages at a node and a feature on ``k`` of them, a text's importance is
     ``1 - log_m k``.  A layout's is the entropy of the node's layouts to base ``m``.
+    A branch is only unimportant if each of its texts is, too: an article's paragraph may
+    stand among many shared ones.
     """
     counted = features.distinct().groupBy("host", "path", "kind", "feature").agg(
         F.count("*").alias("k"), F.max("children").alias("children"))
@@ -193,10 +195,11 @@ def style_tree_noise(features: DataFrame) -> DataFrame:
     nodes = known.groupBy("host", "path").agg(
         F.sum(F.when(F.col("kind") == "layout", -share * F.log(share) / F.log("m"))).alias("layout"),
         F.avg(F.when(F.col("kind") == "layout", F.col("children"))).alias("children"),
-        (F.sum(F.col("one") * F.col("k")) / F.sum(F.when(F.col("kind") == "text", F.col("k")))).alias("content"))
+        (F.sum(F.col("one") * F.col("k")) / F.sum(F.when(F.col("kind") == "text", F.col("k")))).alias("content"),
+        F.max("one").alias("top"))
     kept = F.pow(F.lit(DAMPING), F.coalesce("children", F.lit(0.0)))
     importance = (1 - kept) * F.coalesce("layout", F.lit(0.0)) + kept * F.col("content")
-    branches = nodes.where(importance < IMPORTANCE).select("host", "path", F.lit(None).cast("long").alias("feature"))
+    branches = nodes.where((importance < IMPORTANCE) & (F.col("top") < IMPORTANCE)).select("host", "path", F.lit(None).cast("long").alias("feature"))
     return texts.unionByName(branches)
 
 

@@ -25,6 +25,13 @@ def test_article_without_what_surrounds_it(spark):
     assert (got[20].text, got[21].text, got[22].text) == ("", "", "open text") and got[3].n_chars == len(got[3].text)
 
 
+def test_own_paragraph_among_shared_ones(spark):
+    shared = "".join(f"<p>Shared line {i}</p>" for i in range(12))
+    rows = [(i, "http://a.example/", f"<div><p>The one paragraph that only page {i} has</p>{shared}</div>") for i in range(12)]
+    got = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"The one paragraph that only page {r.page_id} has" for r in got)
+
+
 def test_held_out_languages(spark, sf_dir, odd_docs, no_docs):
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     model = langid.fit_model(docs, ~langid.held_out())
