@@ -64,9 +64,9 @@ class Page(NamedTuple):
     layouts: dict[str, list[str]]  # child names of each element path, in order
 
 
-def _aside(tag: str, attributes: str, inside: list[tuple[str, str, bool]]) -> bool:
+def _aside(tag: str, attributes: str, inside: list[tuple[str, str, bool, int]]) -> bool:
     """Whether an element is not there to hold the article."""
-    if tag in _ASIDE_TAGS or tag == "header" and not any(t in ("article", "main") for t, _, _ in inside):
+    if tag in _ASIDE_TAGS or tag == "header" and not any(t in ("article", "main") for t, *_ in inside):
         return True
     if not attributes:
         return False
@@ -74,11 +74,42 @@ def _aside(tag: str, attributes: str, inside: list[tuple[str, str, bool]]) -> bo
         value, name = "".join(values), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value.lower() in _ASIDE_ROLES:
             return True
-        if name in ("class", "id") and tag not in ("html", "body", "article", "main") and _ASIDE_NAMES.search(value):
-            return True
     return False
 
 
+def _named_aside(tag: str, attributes: str) -> bool:
+    """Whether an element's class or id says that it isn't there to hold the article."""
+    return bool(attributes) and tag not in ("html", "body", "article", "main") and any(
+        name.lower() in ("class", "id") and _ASIDE_NAMES.search("".join(values)) for name, *values in _ATTRIBUTE.findall(attributes))
+
+
+def _left_out(up: list[int], named: list[bool], size: list[int]) -> list[bool]:
+    """Which marked elements to leave out: those with a telling name, unless they hold the article.
+
+    Marked are elements with such names and ``article`` and ``main``; ``up`` is the marked
+    element around each (0, the page, comes first) and ``size`` its own text.  Layout wrappers
+    have names like ``has-sidebar``, so an element stays if it holds the first or the longest
+    article, or most of the page's text while no article stands elsewhere.
+    """
+    for i in range(len(up) - 1, 0, -1):
+        size[up[i]] += size[i]
+    articles = [i for i in range(1, len(up)) if not named[i]]
+    holds = {0}
+    for i in {articles[0], max(articles, key=size.__getitem__)} if articles else ():
+        while i not in holds:
+            holds.add(i)
+            i = up[i]
+    clear, above = [True], [0]  # outside all telling names; articles with text around it that are
+    for i in range(1, len(up)):
+        clear.append(clear[up[i]] and not named[i])
+        above.append(above[up[i]] + (up[i] > 0 and clear[up[i]] and size[up[i]] > 0))
+    elsewhere = sum(clear[i] and size[i] > 0 for i in articles)
+    out = [False]
+    for i in range(1, len(up)):
+        out.append(out[up[i]] or named[i] and i not in holds and (above[i] < elsewhere or 2 * size[i] <= size[0]))
+    return out
+
+
 def parse(source: str | None) -> Page:
     """Text blocks and layouts of a page, without elements that don't hold the article.
 
@@ -86,24 +117,24 @@ def parse(source: str | None) -> Page:
     element is skipped, and the end of the page closes everything.
     """
     source = source or ""
-    blocks: list[Block] = []
-    layouts: dict[str, list[str]] = {}
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether it stands aside
-    texts: list[str] = []
+    runs: list[tuple[str, list[tuple[str, int]]]] = []  # path, texts with the marked element around them
+    tags: list[tuple[str, str, int]] = []
+    stack: list[tuple[str, str, bool, int]] = []  # tag, path, whether it stands aside, marked element
+    texts: list[tuple[str, int]] = []
+    up, named, size = [0], [False], [0]
     at = 0
 
     def flush() -> None:
         if not texts:
             return
-        text = " ".join("".join(texts).split())
+        runs.append((next((path for tag, path, *_ in reversed(stack) if tag not in _INLINE), ""), texts[:]))
         texts.clear()
-        if text:
-            block = next((path for tag, path, _ in reversed(stack) if tag not in _INLINE), "")
-            blocks.append(Block(block, text))
 
     def say(upto: int) -> None:
         if upto > at and not (stack and stack[-1][2]):
-            texts.append(html.unescape(source[at:upto]))
+            text, mark = html.unescape(source[at:upto]), stack[-1][3] if stack else 0
+            texts.append((text, mark))
+            size[mark] += len(text.strip())
 
     def close(names: set[str], within: set[str]) -> None:
         for depth in range(len(stack) - 1, -1, -1):
@@ -127,7 +158,7 @@ def parse(source: str | None) -> Page:
         if tag not in _INLINE:
             flush()
         if ends:
-            if any(tag == open_ for open_, _, _ in stack):
+            if any(tag == open_ for open_, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
             continue
@@ -137,15 +168,26 @@ def parse(source: str | None) -> Page:
             close({"p"}, {"article", "aside", "button", "div", "footer", "header", "main", "section", "td", "th", "li"})
         if tag in _EMPTY:
             continue
-        parent, aside = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+        parent, aside, mark = stack[-1][1:] if stack else ("", False, 0)
         aside = aside or _aside(tag, attributes, stack)
         path = f"{parent}/{tag}" if tag not in _INLINE and len(stack) < 64 else parent
+        if not aside and ((telling := _named_aside(tag, attributes)) or tag in ("article", "main")):
+            up.append(mark)
+            named.append(telling)
+            size.append(0)
+            mark = len(up) - 1
         if not aside and tag not in _INLINE:
-            layouts.setdefault(parent, []).append(tag)
-        stack.append((tag, path, aside))
+            tags.append((parent, tag, mark))
+        stack.append((tag, path, aside, mark))
     say(len(source))
     flush()
-    return Page(blocks, layouts)
+    out = _left_out(up, named, size)
+    joined = ((path, " ".join("".join(text for text, mark in run if not out[mark]).split())) for path, run in runs)
+    layouts: dict[str, list[str]] = {}
+    for parent, tag, mark in tags:
+        if not out[mark]:
+            layouts.setdefault(parent, []).append(tag)
+    return Page([Block(path, text) for path, text in joined if text], layouts)
 
 
 def _hash(text: str) -> int:

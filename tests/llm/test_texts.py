@@ -25,6 +25,16 @@ def test_article_without_what_surrounds_it(spark):
     assert (got[20].text, got[21].text, got[22].text) == ("", "", "open text") and got[3].n_chars == len(got[3].text)
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article>{}</article><div class=sidebar>Side</div></div>",
+    "<div id=content-sidebar-wrap><p>{}</p><div class=sidebar>Side</div></div><p>End</p>",
+    "<main><p>{}</p><div class=comments><article>Nice</article></div></main>",
+    "<article>{}</article><div class=comments>" + "<p>A long reply to the page</p>" * 9 + "</div>"])
+def test_wrappers_named_after_what_stands_beside(page):
+    texts = [b.text for b in html.parse(page.format("The article that the page is about")).blocks]
+    assert [t for t in texts if t != "End"] == ["The article that the page is about"]
+
+
 def test_own_paragraph_among_shared_ones(spark):
     shared = "".join(f"<p>Shared line {i}</p>" for i in range(12))
     rows = [(i, "http://a.example/", f"<div><p>The one paragraph that only page {i} has</p>{shared}</div>") for i in range(12)]
