@@ -7,7 +7,7 @@ are removed from each page, along with elements whose role is not to hold the ar
 menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
 
 Copies of one article must not make it look like boilerplate, so a page counts once per
-distinct longest text.
+distinct longest text.  Texts that nearly all pages of a host share don't count for that.
 """
 
 from __future__ import annotations
@@ -195,9 +195,9 @@ def _hash(text: str) -> int:
 
 
 def page_features(pages: DataFrame) -> DataFrame:
-    """``host, page, path, kind, feature, children`` for each layout and text of every page.
+    """``host, page, path, kind, feature, children, length`` for each layout and text of every page.
 
-    ``page`` is the hash of the page's longest text.
+    ``page`` is the hash of all texts of the page.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,17 +206,32 @@ def page_features(pages: DataFrame) -> DataFrame:
                 page = parse(source.as_py())
                 if not page.blocks:
                     continue
-                key = _hash(max((b.text for b in page.blocks), key=len))
-                rows |= {(host, key, b.path, "text", _hash(b.text), 0) for b in page.blocks}
-                rows |= {(host, key, path, "layout", _hash(" ".join(children)), len(children))
+                key = _hash("\n".join(sorted({b.text for b in page.blocks})))
+                rows |= {(host, key, b.path, "text", _hash(b.text), 0, len(b.text)) for b in page.blocks}
+                rows |= {(host, key, path, "layout", _hash(" ".join(children)), len(children), 0)
                          for path, children in page.layouts.items()}
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+            columns = list(zip(*rows)) or [()] * 7
+            kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["host", "page", "path", "kind", "feature", "children"])
+                                             ["host", "page", "path", "kind", "feature", "children", "length"])
 
     return pages.select("host", "html").mapInArrow(
-        run, "host string, page long, path string, kind string, feature long, children long")
+        run, "host string, page long, path string, kind string, feature long, children long, length long")
+
+
+def by_article(features: DataFrame) -> DataFrame:
+    """``features`` with ``page`` as the page's longest text that isn't the host's boilerplate.
+
+    A page that only has boilerplate keeps its own hash.
+    """
+    texts = features.where(F.col("kind") == "text").select("host", "page", "feature", "length").distinct()
+    pages = texts.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("m")).where(F.col("m") >= MIN_PAGES)
+    shared = texts.groupBy("host", "feature").agg(F.count("*").alias("k")).join(pages, "host") \
+        .where(1 - F.log("k") / F.log("m") < IMPORTANCE).select("host", "feature")
+    longest = texts.join(shared, ["host", "feature"], "left_anti").groupBy("host", "page").agg(
+        F.max(F.struct("length", "feature"))["feature"].alias("article"))
+    return features.join(longest, ["host", "page"], "left").withColumn("page", F.coalesce("article", "page")) \
+        .drop("article", "length")
 
 
 def style_tree_noise(features: DataFrame) -> DataFrame:
@@ -260,7 +275,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     work = Workspace(pages.sparkSession, "html")
     hosted = pages.select("page_id", "url", "html", host().alias("host"))
-    noise = work.store(style_tree_noise(work.store(page_features(hosted))).groupBy(F.col("host").alias("of")).agg(
+    noise = work.store(style_tree_noise(work.store(by_article(work.store(page_features(hosted).distinct())))).groupBy(F.col("host").alias("of")).agg(
         F.collect_set(F.concat_ws("#", "path", "feature")).alias("noise")))  # bounded by the host's template
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,6 +42,13 @@ def test_own_paragraph_among_shared_ones(spark):
     assert all(r.text == f"The one paragraph that only page {r.page_id} has" for r in got)
 
 
+def test_notice_longer_than_every_article(spark):
+    notice = "<div><p>" + "All rights to these pages are reserved. " * 5 + "</p></div>"
+    rows = [(i, "http://a.example/", f"<section><p>Article {i}</p></section>{notice}") for i in range(12)]
+    got = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Article {r.page_id}" for r in got)
+
+
 def test_held_out_languages(spark, sf_dir, odd_docs, no_docs):
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     model = langid.fit_model(docs, ~langid.held_out())
