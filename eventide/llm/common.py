@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import run_folder
+from eventide.session import run_folder, ship_package
 
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,12 +28,16 @@ def work_folder(spark: SparkSession, job: str) -> str:
 
 
 class Workspace:
-    """Stores intermediate tables as Parquet, which cuts lineage and survives lost executors."""
+    """Stores intermediate tables as Parquet, which cuts lineage and survives lost executors.
+
+    Also lets tasks run this package's Python functions where it isn't installed.
+    """
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = work_folder(spark, job)
         self._count = 0
+        ship_package()
 
     def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``df`` once and return it as read back; an empty partitioned table has no files."""
