@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
@@ -37,6 +38,8 @@ SCHEMA = ", ".join(f"{c} string" for c in FIELDS) + ", payload_length long, payl
 #: Bytes of archives that one partition reads, unless a single file is larger.
 PARTITION_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
+#: Revisits whose ids are sent to all executors (about 100 MB); more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 class Files(InputPartition):
@@ -99,6 +102,8 @@ def _condition(condition: Filter):
 
 
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path in it; Hadoop's names of S3 mean the same store as Arrow's."""
+    path = re.sub("^s3[an]:", "s3:", path)
     return pafs.FileSystem.from_uri(path) if ":/" in path else (pafs.LocalFileSystem(), path)
 
 
@@ -185,18 +190,29 @@ def write_pages(pages: DataFrame, path: str, revisit_bytes: int = 0, date: str =
 
     The payload is ``html`` in UTF-8, empty if null.  Of rows with equal payloads of at
     least ``revisit_bytes``, the one with the smallest ``page_id`` is a ``response`` and
-    the others are ``revisit`` records without payload.  Rows without an id come last.
-    Line breaks in ``url`` become spaces.  Other columns are ignored.
+    the others are ``revisit`` records without payload.  Rows without an id come last, and
+    exactly repeated rows each get the same record.  Line breaks in ``url`` become spaces.
+    Other columns are ignored; an empty table gives archives without records.
+
+    Which rows are revisits is settled on ids and digests alone.  Only the records of
+    responses are made from the html, in the pass that reads it.
     """
-    body = F.coalesce("html", F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace("url", r"[\r\n]+", " ").alias("url"), body.alias("body"))
+    work = Workspace(pages.sparkSession, "warc")
+    rows = pages.select(F.col("page_id").cast("long"), F.regexp_replace("url", r"[\r\n]+", " ").alias("url"),
+                        F.coalesce("html", F.lit("")).alias("body"))
     rows = rows.withColumn("same", F.sha2("body", 256)).withColumn("uuid", F.regexp_replace(
         F.md5(F.concat_ws("|", "page_id", "url", "same")), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"))
     place = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "uuid")
-    first = rows.where(F.octet_length("body") >= revisit_bytes).groupBy("same").agg(
-        F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").withColumnRenamed("same", "of")
-    joined = rows.join(first, F.col("same") == F.col("of"), "left").withColumn(
-        "again", F.coalesce(F.col("first") != place, F.lit(False)))
+    known = work.store(rows.select("page_id", "url", "same", "uuid", base32_sha1(F.col("body")).alias("digest"),
+                                   F.octet_length("body").alias("bytes")))
+    first = known.where(F.col("bytes") >= revisit_bytes).groupBy("same").agg(
+        F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select(F.col("same").alias("of"), "first")
+    revisits = work.store(known.join(first, F.col("same") == F.col("of")).where(F.col("first") != place)
+                          .select("page_id", "url", "uuid", "digest", "bytes", "first"))
+    again = revisits.select(F.col("uuid").alias("again")).distinct()
+    if revisits.count() <= BROADCAST_ROWS:
+        again = F.broadcast(again)
+    responses = rows.join(again, F.col("uuid") == F.col("again"), "left_anti")
 
     def line(name: str, value) -> Column:
         return F.coalesce(F.concat(F.lit(name + ": "), value, F.lit("\r\n")), F.lit(""))
@@ -204,29 +220,41 @@ def write_pages(pages: DataFrame, path: str, revisit_bytes: int = 0, date: str =
     def urn(uuid) -> Column:
         return F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))
 
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                    F.octet_length("body"), F.lit("\r\n\r\n"))
-    block = F.concat(http, F.when(F.col("again"), "").otherwise(F.col("body")))
-    again = F.when(F.col("again"), F.concat(
+    def record(kind: str, digest: Column, size: Column, extra: Column, body: Column) -> Column:
+        block = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
+                         size, F.lit("\r\n\r\n"), body)
+        return F.concat(
+            F.lit("WARC/1.1\r\n"), line("WARC-Type", F.lit(kind)), line("WARC-Record-ID", urn(F.col("uuid"))),
+            line("WARC-Date", F.lit(date)), line("WARC-Target-URI", F.col("url")),
+            line("Page-ID", F.col("page_id").cast("string")), extra,
+            line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)),
+            line("Content-Type", F.lit("application/http; msgtype=response")),
+            line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block).alias("value")
+
+    refers = F.concat(
         line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         line("WARC-Refers-To", urn(F.col("first.uuid"))),
-        line("Refers-To-Page-ID", F.col("first.page_id").cast("string")))).otherwise("")
-    record = F.concat(
-        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(F.col("again"), "revisit").otherwise("response")),
-        line("WARC-Record-ID", urn(F.col("uuid"))), line("WARC-Date", F.lit(date)), line("WARC-Target-URI", F.col("url")),
-        line("Page-ID", F.col("page_id").cast("string")), again,
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("body")))),
-        line("Content-Type", F.lit("application/http; msgtype=response")),
-        line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+        line("Refers-To-Page-ID", F.col("first.page_id").cast("string")))
+    responses.select(record("response", base32_sha1(F.col("body")), F.octet_length("body"), F.lit(""), F.col("body"))) \
+        .union(revisits.select(record("revisit", F.col("digest"), F.col("bytes"), refers, F.lit("")))) \
+        .write.option("lineSep", "\r\n\r\n").text(path)
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as WARC records and list them from the headers of the archives."""
+    """Write all pages as WARC records, then list what the archives hold.
+
+    Length and digest of responses are those of the payloads read back; revisits have no
+    payload, so theirs stand in the headers.
+    """
     path = f"{Workspace(spark, 'warc').folder}/archives"
     write_pages(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), path)
+    page = F.col("page_id").cast("long").alias("page_id")
+    responses = read_warc(spark, path, ["page_id", "record_type", "payload"]).where("record_type = 'response'")
     headers = ["page_id", "record_type", "payload_digest", "refers_to_page", "payload_length"]
-    return read_warc(spark, path, headers).select(
-        F.col("page_id").cast("long").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
-        F.col("refers_to_page").cast("long").alias("refers_to"))
+    revisits = read_warc(spark, path, headers).where("record_type = 'revisit'")
+    payload = F.coalesce("payload", F.lit(b""))
+    return responses.select(
+        page, F.octet_length(payload).cast("long").alias("payload_bytes"), base32_sha1(payload).alias("payload_digest"),
+        "record_type", F.lit(None).cast("long").alias("refers_to")).union(revisits.select(
+            page, "payload_length", F.substring_index("payload_digest", ":", -1), "record_type",
+            F.col("refers_to_page").cast("long")))
