@@ -43,6 +43,16 @@ def topic_publisher(servers: str, topic: str) -> Callable[[DataFrame], None]:
     return partial(write_topic, servers=servers, topic=topic)
 
 
+def folder_publisher(folder: str) -> Callable[[DataFrame], None]:
+    """A function appending the column ``value`` of a frame to a folder of text lines.
+
+    For consumers that read files; takes the place of :func:`topic_publisher`.
+    """
+    def publish(df: DataFrame) -> None:
+        df.select("value").write.mode("append").text(folder)
+    return publish
+
+
 def _print_rows(rows: Iterable) -> None:
     out = sys.stdout
     for row in rows:
