@@ -110,10 +110,13 @@ def window_counts(on_time: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
     return with_bounds(counts, size)
 
 
-def with_bounds(counts: DataFrame, size: int = WINDOW_SECONDS) -> DataFrame:
-    """Window counts with both bounds in epoch ms, from ``window_start`` in seconds."""
+def with_bounds(counts: DataFrame, size: int = WINDOW_SECONDS, also: list[str] | None = None) -> DataFrame:
+    """Window counts with both bounds in epoch ms, from ``window_start`` in seconds.
+
+    Columns named in ``also`` are kept.
+    """
     return counts.select("key", _millis(F.col("window_start")).alias("window_start"),
-                         _millis(F.col("window_start") + size).alias("window_end"), "line_count")
+                         _millis(F.col("window_start") + size).alias("window_end"), "line_count", *(also or []))
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ overwrites another run's output.
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job in this library relies on.
 SESSION_SETTINGS = {
@@ -70,6 +72,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
 
 
+def table_store(spark: SparkSession, job: str) -> Callable[[DataFrame], DataFrame]:
+    """A function writing each table it gets into a fresh run folder and reading it back.
+
+    Cuts lineage in loops; the tables survive lost executors.
+    """
+    folder, count = run_folder(spark, job), itertools.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/t{next(count)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    return store
+
+
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package's Python-side operators run in any Python worker.
 

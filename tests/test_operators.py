@@ -7,6 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.plans.logins import linked_users
+from eventide.session import table_store
 from eventide.operators.dedup import first_arrival, last_arrival
 from eventide.operators.joins import interval_join, interval_semi_join
 from eventide.operators.ordered import max_before, previous_value, running_total
@@ -253,3 +255,16 @@ def test_first_and_last_arrival(spark):
                                               ["arrival", "seq"]).collect())
     assert first == [2, 4, 6]
     assert last == [1, 4, 5]
+
+
+def test_users_linked_over_several_addresses_form_one_group(spark):
+    # Made-up logins: a chain of addresses, one that very many share, and loners.
+    rows = [("u1", "a", "success"), ("u2", "a", "success"), ("u2", "b", "success"), ("u9", "b", "success"),
+            ("é", "b", "success"), ("x", "c", "success"), ("x", "c", "success"), ("y", "c", "fail"),
+            ("z", None, "success"), (None, "a", "success")]
+    rows += [(f"m{i:04d}", "hub", "success") for i in range(2000)]
+    logins = spark.createDataFrame(rows, "user_id string, ip string, state string")
+    got = {r.user_id: (r.group_id, r.group_size)
+           for r in linked_users(logins, table_store(spark, "linked_users_test")).collect()}
+    want = {u: ("u1", 4) for u in ("u1", "u2", "u9", "é")} | {"x": ("x", 1)}
+    assert got == want | {f"m{i:04d}": ("m0000", 2000) for i in range(2000)}

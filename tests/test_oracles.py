@@ -12,6 +12,7 @@ CASES = [
     (words.batch_word_count, words.BATCH_WORD_COUNT_SQL),
     (words.tokenize_lines, words.TOKENIZE_LINES_SQL),
     (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
+    (words.file_term_weights, words.FILE_TERM_WEIGHTS_SQL),
     (words.top_words_query, words.TOP_WORDS_SQL),
     (words.streaming_word_count_batch, words.STREAMING_WORD_COUNT_SQL),
     (words.text_file_round_trip, words.TEXT_FILE_ROUND_TRIP_SQL),
@@ -24,6 +25,7 @@ CASES = [
     (logins.failed_login_runs_per_user, logins.FAILED_LOGIN_RUNS_PER_USER_SQL),
     (logins.failed_login_daily_summary, logins.FAILED_LOGIN_DAILY_SUMMARY_SQL),
     (logins.login_fail_then_success, logins.LOGIN_FAIL_THEN_SUCCESS_SQL),
+    (logins.linked_accounts, logins.LINKED_ACCOUNTS_SQL),
     (codes.code_sequence, codes.CODE_SEQUENCE_SQL),
     (codes.code_sequence_per_key, codes.CODE_SEQUENCE_PER_KEY_SQL),
     (orders.order_payment_outcomes, orders.ORDER_PAYMENT_OUTCOMES_SQL),
