@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.components import connected_components
 from eventide.session import run_folder, ship_package
 
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, return.
@@ -67,36 +68,8 @@ def forest(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def components(links: DataFrame, work: Workspace) -> DataFrame:
-    """Connected components of ``links(a, b)`` as rows ``node, root``.
-
-    ``root`` is the smallest node of the component; roots themselves and nodes
-    without links have no row.  Both ids are non-null longs.
-
-    Alternates two steps until nothing changes: every larger neighbour of a node
-    is linked to the node's smallest neighbour, then every smaller one is.  Each
-    step is a minimum per node (combined before its shuffle) and a join, so a
-    node with very many links is never gathered in one group, and the number of
-    links never grows.
-    """
-    edges = work.store(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select(
-            "a", F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(low, "a").select(
-            F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(low, "a").select(
-            F.explode(F.array(F.struct("a", F.col("low").alias("b")),
-                              F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
-        ).select("e.*").where("a <> b").distinct()
-        edges = work.store(smaller)
-        row = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if (now := tuple(row)) == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+    """Connected components of ``links(a, b)`` as rows ``node, root``; roots have no row."""
+    return connected_components(links, work.store)
 
 
 def in_tiles(df: DataFrame, keys: list[str], row: str, limit: int) -> DataFrame:
