@@ -32,11 +32,16 @@ GRAMS = (2, 3)
 #: Labelled texts that the model is fitted on; bounds the driver's work and memory.
 SAMPLE_ROWS = 2000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDS = re.compile(r"[^\W\d_]+")
 #: Every byte but a-z and those of non-ASCII letters becomes a space.
 _TO_SPACE = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; numerals such as ² or ½ are none."""
+    return any(any(map(str.isalpha, found.group())) for found in _WORDS.finditer(text))
+
+
 class Model(NamedTuple):
     languages: list[str]
     table: np.ndarray  # a row of scores for each bucket
@@ -173,7 +178,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             names, sure = [], []
             for text in texts:
                 text = text.as_py()
-                if not known.languages or not text or not _LETTER.search(text):
+                if not known.languages or not text or not has_letter(text):
                     names.append(UNKNOWN)
                     sure.append(0.0)
                 else:

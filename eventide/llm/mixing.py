@@ -2,10 +2,12 @@
 
 Each source has a target number of words.  Per word of a source, the mix wants
 ``target / source size`` copies: the whole part is certain for every document, and the
-remaining fraction is the probability of one more copy.  For it, documents are ranked by
-their random odds divided by their inclusion odds (Pareto order sampling) and taken from
-the front until the source's target is met, which gives samples of fixed size in words
-with the wanted, also unequal, probabilities.
+rest is drawn as one more copy of some documents.  Their inclusion probabilities are unequal:
+long documents are less likely than short ones, so that no source lives on a few long texts,
+and the expected words of all sum up to what is wanted.  Documents are ranked by their random
+odds divided by their inclusion odds (Pareto order sampling) and taken from the front until
+the next one doesn't fit, which gives samples of a fixed size in words.  What then still
+lacks is made up by the documents that fit it best.
 
 The cut is found from sums over slices of the rank order, so that no task ever holds or
 sorts a whole source.
@@ -15,6 +17,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +27,13 @@ from eventide.sources.tables import read_table
 
 #: Slices of a source's rank order; only one of them is sorted.
 SLICES = 4096
-#: Times that the gap left before a long document is filled with shorter ones.
+#: Times that documents are taken by rank; after the first, those that fit into the gap left
+#: before a long one.
 ROUNDS = 3
+#: Documents per source that are then added because they fit the last gap best.
+FILLS = 3
+#: Sizes that share an inclusion probability when it is balanced, per doubling of the size.
+BANDS = 4
 
 
 def word_count(text: str = "text") -> Column:
@@ -59,6 +68,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
         F.when(F.col("stops"), F.col("most")).otherwise(F.col("weight") * F.col("shared")).alias("target"))
 
 
+def balanced_odds(bands: pd.DataFrame) -> float:
+    """The factor for which a source's documents are expected to give the ``wanted`` words.
+
+    ``bands`` has the ``words`` and the ``lean`` (relative inclusion odds) of documents of
+    similar size, less than a hundred rows.
+    """
+    low, high = -60.0, 60.0
+    for _ in range(60):
+        factor = (low + high) / 2
+        odds = np.exp(factor) * bands["lean"]
+        low, high = (factor, high) if (bands["words"] * odds / (1 + odds)).sum() < bands["wanted"].iloc[0] else (low, factor)
+    return float(np.exp(high))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_copies: int = 3,
                 chance: Column | None = None, seed: int = 11) -> DataFrame:
     """How many words the mix takes of every row of ``docs(doc_id, text, source)``.
@@ -67,42 +90,76 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_co
     ``source_size``, ``target`` (of the source), ``copies`` and ``taken = size * copies``.
     No row is taken more than ``most_copies`` times.  ``chance`` is an optional positive
     column of ``docs`` that scales a document's odds of a further copy, for example by
-    quality.
+    quality; null counts as 1.
 
     Null texts have size 0; a null source is a source like any other.  Documents without
     words only get their source's certain copies.  The choice depends only on ``doc_id``,
     text and ``seed``, so reruns agree; exactly repeated rows share their luck.  A source
-    stays below its target by less than its next documents; only a source of few long
-    documents can miss it by much.
+    misses its target only by what none of its documents can bring nearer.
     """
     work = Workspace(docs.sparkSession, "mixing")
     luck = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = work.store(docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.col("source").cast("string").alias("source"),
-        word_count().alias("size"),
-        (luck / (1 - luck) / (F.lit(1.0) if chance is None else chance.cast("double"))).alias("odds")))
+        word_count().alias("size"), (luck / (1 - luck)).alias("odds"),
+        (F.lit(1.0) if chance is None else F.coalesce(chance.cast("double"), F.lit(1.0))).alias("chance")))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = work.store(source_targets(rows, weights, most_copies)
                          .withColumn("whole", F.floor(ratio + 1e-12))
-                         .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
-                         .withColumn("include", F.when(F.col("wanted") >= 1, F.try_divide(
-                             "wanted", F.col("source_size") - F.col("wanted")))))
-    goals = targets.where("include IS NOT NULL").select(F.col("source").alias("goal"), "wanted", "include")
-    # Random odds over inclusion odds.  Slices leave out what is the same in a whole source.
-    rest = rows.where("size > 0").join(goals, F.col("source").eqNullSafe(F.col("goal"))).select(
-        "source", "doc_id", "text_key", "size", "wanted", (F.col("odds") / F.col("include")).alias("rank"),
-        F.floor(F.col("odds") / (1 + F.col("odds")) * SLICES).alias("slice"))
+                         .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size")))
+    goals = targets.where("wanted >= 1").select(
+        F.col("source").alias("goal"), "wanted", (most_copies - F.col("whole")).alias("left"))
+    # Twice the length, 0.7 times the odds.
+    lean = F.col("chance") / F.sqrt("size")
+    open_ = rows.where("size > 0").withColumn("lean", lean).join(
+        F.broadcast(goals), F.col("source").eqNullSafe(F.col("goal")))
+    bands = open_.groupBy("source", "wanted", F.round(F.log2("lean") * BANDS).alias("band")).agg(
+        F.sum("size").alias("words"), F.avg("lean").alias("lean"))
+    factors = work.store(bands.groupBy("source").applyInPandas(
+        lambda rows: pd.DataFrame({"of": rows["source"].iloc[:1], "factor": [balanced_odds(rows)]}), "of string, factor double"))
+    # Random odds over inclusion odds.
+    rank = F.col("odds") / (F.col("lean") * F.col("factor"))
+    rest = open_.join(F.broadcast(factors), F.col("source").eqNullSafe(F.col("of"))).select(
+        "source", "doc_id", "text_key", "size", "wanted", "left", rank.alias("rank"),
+        F.floor(rank / (1 + rank) * SLICES).alias("slice"))
     chosen = []
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         dealt = work.store(_from_the_front(rest, work))
-        chosen.append(dealt.where("inside").select(F.col("doc_id").alias("more_id"), F.col("text_key").alias("more_key")))
-        rest = dealt.where("NOT inside AND size <= gap").withColumn("wanted", F.col("gap")).drop("inside", "gap")
-    more = reduce(DataFrame.unionByName, chosen).distinct()
-    copies = F.col("whole") + F.when(F.col("more_key").isNotNull(), 1).otherwise(0)
-    return rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))) \
-        .join(more, F.col("doc_id").eqNullSafe(F.col("more_id")) & (F.col("text_key") == F.col("more_key")), "left") \
-        .select("doc_id", "text_key", "size", "source_size", "target", copies.alias("copies"),
-                (F.col("size") * copies).alias("taken"))
+        chosen.append(dealt.where("inside").select(
+            F.col("doc_id").alias("more_id"), F.col("text_key").alias("more_key"), F.lit(turn).alias("turn")))
+        rest = dealt.withColumn("left", F.col("left") - F.col("inside").cast("int")).where("left > 0 AND size <= gap") \
+            .withColumn("wanted", F.col("gap")).drop("inside", "gap")
+    more = reduce(DataFrame.unionByName, chosen).distinct().groupBy("more_id", "more_key").agg(F.count("*").alias("more"))
+    copies = F.col("whole") + F.coalesce("more", F.lit(0))
+    taken = work.store(rows.join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
+                       .join(more, F.col("doc_id").eqNullSafe(F.col("more_id")) & (F.col("text_key") == F.col("more_key")), "left")
+                       .select("doc_id", "text_key", "source", "size", "source_size", "target", copies.alias("copies")))
+    fills = _best_fits(taken, most_copies, work)
+    copies = F.col("copies") + F.when(F.col("fill_key").isNotNull(), 1).otherwise(0)
+    return taken.join(F.broadcast(fills), F.col("doc_id").eqNullSafe(F.col("fill_id")) & (F.col("text_key") == F.col("fill_key")), "left") \
+        .select("doc_id", "text_key", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+
+
+def _best_fits(taken: DataFrame, most_copies: int, work: Workspace) -> DataFrame:
+    """Up to ``FILLS`` documents per source, each bringing its words nearest to the target.
+
+    Returns ``fill_id`` and ``fill_key``.  A round is one minimum per source.
+    """
+    gaps = work.store(taken.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("gap")))
+    fits, rounds = None, []
+    for n in range(1, FILLS + 1):
+        free = taken.where((F.col("size") > 0) & (F.col("copies") < most_copies))
+        if fits is not None:
+            free = free.join(F.broadcast(fits), F.col("doc_id").eqNullSafe(F.col("fill_id")) & (F.col("text_key") == F.col("fill_key")), "left_anti")
+        near = free.join(F.broadcast(gaps.select(F.col("source").alias("of"), "gap")), F.col("source").eqNullSafe(F.col("of"))) \
+            .withColumn("off", F.abs(F.col("gap") - F.col("size"))).where(F.col("off") < F.col("gap"))
+        best = work.store(near.groupBy("source").agg(F.min(F.struct("off", "text_key", "doc_id", "size", "gap")).alias("b")))
+        if best.isEmpty():
+            break
+        rounds.append(best.select(F.col("b.doc_id").alias("fill_id"), F.col("b.text_key").alias("fill_key")))
+        fits = reduce(DataFrame.unionByName, rounds)
+        gaps = best.select("source", (F.col("b.gap") - F.col("b.size")).alias("gap"))
+    return taken.select(F.col("doc_id").alias("fill_id"), F.col("text_key").alias("fill_key")).limit(0) if fits is None else fits
 
 
 def _from_the_front(ranked: DataFrame, work: Workspace) -> DataFrame:

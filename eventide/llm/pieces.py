@@ -345,17 +345,23 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, token_ids, round_trip`` of every row of ``docs(doc_id, text)``.
+def checked_tokens(docs: DataFrame, model_file: str) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``token_ids`` and ``round_trip``.
 
-    ``round_trip`` tells whether the tokens decode to the same text; it is false only for
-    texts that hold the character which the model uses for a space.
+    ``round_trip`` tells whether the tokens decode to the same text (null counts as empty);
+    it is false only for texts that hold the character which the model uses for a space.
+    Columns of ``docs`` with these names are replaced.
     """
-    model_file = model_file or default_model()
-    coded = encode(docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")), model_file)
-    return decode(coded, model_file).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        (F.xxhash64("text") == F.col("text_key")).alias("round_trip"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "token_ids", "round_trip")]
+    own = free_name(docs, "text_key")
+    coded = encode(docs.select(*kept, "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias(own)), model_file)
+    return decode(coded, model_file).select(*kept, "token_ids", (F.xxhash64("text") == F.col(own)).alias("round_trip"))
+
+
+def tokenized(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, token_ids, round_trip`` of every row of ``docs(doc_id, text)``."""
+    return checked_tokens(docs.select("doc_id", "text"), model_file or default_model()).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
