@@ -38,8 +38,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, in place of its text."""
-    return pieces.encode(docs, pieces.default_model())
+    """Token ids of every document in place of its text, and whether they decode to it."""
+    return pieces.checked_tokens(docs, pieces.default_model())
 
 
 STAGES = [
@@ -47,7 +47,7 @@ STAGES = [
     ("exact dedup", distinct_texts),
     ("SimHash near-dedup", distinct_fingerprints),
     ("mixing sources", mixed_sources),
-    ("SentencePiece encoding", tokens),
+    ("SentencePiece encoding and decoding", tokens),
 ]
 
 
