@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -48,12 +49,17 @@ _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|"
     r"footer|gdpr|masthead|menu|modal|navbar|navigation|nav|newsletter|notices?|popup|promo|promoted|related|replies|"
     r"respond|share|sharing|sidebar|site-header|social|sponsored|sponsor|subscribe|widget)(?:$|[\s_-])", re.I)
-_TOKEN = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>)""", re.S)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_TAG_END = re.compile(r"""[>"']""")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
+
+
 class Block(NamedTuple):
-    """A run of text with the path of the element that holds it."""
+    """A run of text with the hashed path of the element that holds it."""
 
     path: str
     text: str
@@ -64,9 +70,41 @@ class Page(NamedTuple):
     layouts: dict[str, list[str]]  # child names of each element path, in order
 
 
-def _aside(tag: str, attributes: str, inside: list[tuple[str, str, bool, int]]) -> bool:
+class Token(NamedTuple):
+    """A piece of markup from ``start`` to ``end``; comments and declarations have no tag."""
+
+    start: int
+    end: int
+    closes: bool = False
+    tag: str = ""
+    attributes: str = ""
+
+
+def _markup(source: str, at: int) -> Token | None:
+    """The first markup from ``at`` on, or None if only text follows.
+
+    A tag ends at the first ``>`` outside quotes; a quote that is never closed counts as a
+    plain character, and a tag that never ends is text.  The page is only read forwards, so
+    broken markup costs no more than sound markup.
+    """
+    found = _MARKUP.search(source, at)
+    if not found:
+        return None
+    start, end = found.start(), found.end()
+    if found[3] is None:
+        end = source.find("-->" if found[1] else ">", end)
+        return Token(start, len(source) if end < 0 else end + (3 if found[1] else 1))
+    while mark := _TAG_END.search(source, end):
+        end = mark.end()
+        if mark[0] == ">":
+            return Token(start, end, bool(found[2]), found[3].lower(), source[found.end():end - 1])
+        end = max(end, source.find(mark[0], end) + 1)
+    return None
+
+
+def _aside(tag: str, attributes: str, inside: Counter[str]) -> bool:
     """Whether an element is not there to hold the article."""
-    if tag in _ASIDE_TAGS or tag == "header" and not any(t in ("article", "main") for t, *_ in inside):
+    if tag in _ASIDE_TAGS or tag == "header" and not (inside["article"] or inside["main"]):
         return True
     if not attributes:
         return False
@@ -122,12 +160,13 @@ def parse(source: str | None) -> Page:
     stack: list[tuple[str, str, bool, int]] = []  # tag, path, whether it stands aside, marked element
     texts: list[tuple[str, int]] = []
     up, named, size = [0], [False], [0]
+    inside: Counter[str] = Counter()  # open elements by tag
     at = 0
 
     def flush() -> None:
         if not texts:
             return
-        runs.append((next((path for tag, path, *_ in reversed(stack) if tag not in _INLINE), ""), texts[:]))
+        runs.append((stack[-1][1] if stack else "", texts[:]))
         texts.clear()
 
     def say(upto: int) -> None:
@@ -137,19 +176,21 @@ def parse(source: str | None) -> Page:
             size[mark] += len(text.strip())
 
     def close(names: set[str], within: set[str]) -> None:
+        if not any(inside[name] for name in names):
+            return
         for depth in range(len(stack) - 1, -1, -1):
             if stack[depth][0] in names:
                 flush()
+                inside.subtract(tag for tag, *_ in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth][0] in within:
                 return
 
-    while token := _TOKEN.search(source, at):
-        say(token.start())
-        at = token.end()
-        ends, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
-        if not tag:
+    while token := _markup(source, at):
+        say(token.start)
+        _, at, ends, tag, attributes = token
+        if not tag or tag == "svg" and attributes.endswith("/"):
             continue
         if tag in _RAW and not ends:
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
@@ -158,9 +199,11 @@ def parse(source: str | None) -> Page:
         if tag not in _INLINE:
             flush()
         if ends:
-            if any(tag == open_ for open_, *_ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while inside[tag]:
+                last = stack.pop()[0]
+                inside[last] -= 1
+                if last == tag:
+                    break
             continue
         if tag in _CLOSES:
             close(_CLOSES[tag], {"ul", "ol", "dl", "table", "select", "menu"})
@@ -169,8 +212,8 @@ def parse(source: str | None) -> Page:
         if tag in _EMPTY:
             continue
         parent, aside, mark = stack[-1][1:] if stack else ("", False, 0)
-        aside = aside or _aside(tag, attributes, stack)
-        path = f"{parent}/{tag}" if tag not in _INLINE and len(stack) < 64 else parent
+        aside = aside or _aside(tag, attributes, inside)
+        path = parent if tag in _INLINE else f"{_hash(f'{parent}/{tag}'):x}"  # of one length at any depth
         if not aside and ((telling := _named_aside(tag, attributes)) or tag in ("article", "main")):
             up.append(mark)
             named.append(telling)
@@ -179,6 +222,7 @@ def parse(source: str | None) -> Page:
         if not aside and tag not in _INLINE:
             tags.append((parent, tag, mark))
         stack.append((tag, path, aside, mark))
+        inside[tag] += 1
     say(len(source))
     flush()
     out = _left_out(up, named, size)
@@ -190,10 +234,6 @@ def parse(source: str | None) -> Page:
     return Page([Block(path, text) for path, text in joined if text], layouts)
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
-
-
 def page_features(pages: DataFrame) -> DataFrame:
     """``host, page, path, kind, feature, children, length`` for each layout and text of every page.
 

@@ -111,13 +111,18 @@ def _words(text: Column) -> Column:
 
 def _surroundings(texts: DataFrame) -> DataFrame:
     """``kind, entity, around, times`` for each set of words near a protected value in each text."""
-    reach = 40 * NEAR_WORDS  # characters in which the words near are looked for
     spans = texts.select("text", F.explode(base_spans(F.col("text"))).alias("s"))
-    left = _words(F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, least(s.start, {reach}))"))
-    right = _words(F.expr(f"substring(text, s.end + 1, {reach})"))
+
+    def first_words(part: Column) -> Column:
+        # An empty piece before the first space, the words, and all that follows as the last piece.
+        words = F.split(part, r"[\x20\x09-\x0D]+", NEAR_WORDS + 2)
+        return F.transform(F.slice(F.filter(words, lambda w: w != ""), 1, NEAR_WORDS), F.lower)
+
+    left = F.transform(first_words(F.reverse(F.expr("substring(text, 1, s.start)"))), F.reverse)
+    right = first_words(F.expr("substring(text, s.end + 1)"))
     return spans.select(
         F.xxhash64("text").alias("key"), F.col("s.kind").alias("kind"), F.lower("s.value").alias("entity"),
-        F.array_distinct(F.concat(F.slice(F.reverse(left), 1, NEAR_WORDS), F.slice(right, 1, NEAR_WORDS))).alias("around")) \
+        F.array_distinct(F.concat(left, right)).alias("around")) \
         .groupBy("key", "kind", "entity", "around").agg(F.count("*").alias("times")).drop("key")
 
 
@@ -191,8 +196,8 @@ def _cleaned() -> Column:
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data of every document: counts per kind and the places of all spans."""
+    """Personal data of every document: counts per kind, the places of all spans, and the text without them."""
     found = personal_data(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     counts = [F.expr(f"CAST(size(filter(base, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"),
-                        _joined(F.col("spans")).alias("spans"))
+                        _joined(F.col("spans")).alias("spans"), "clean_text")
