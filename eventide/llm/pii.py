@@ -40,6 +40,9 @@ _NO_SPANS = "CAST(array() AS array<struct<start:int,rank:int,kind:string,end:int
 NEAR_WORDS = 5
 #: Distinct surroundings, told apart by text, in which a term must stand near an entity.
 MIN_EVIDENCE = 3
+#: Texts with disclosing terms whose 8-byte keys are sent to all executors (some 100 MB); more
+#: are joined by a shuffle.
+BROADCAST_KEYS = 4_000_000
 LABELS = {"email": "[email]", "ip": "[address]", "card": "[number]", "phone": "[phone]"}
 
 
@@ -175,7 +178,15 @@ def personal_data(docs: DataFrame, generalise: float = 0.7, remove: float = 0.9)
     pattern = F.concat(F.lit(r"(?iu)(?<![^\x20\x09-\x0D])(?:"), quoted, F.lit(r")(?![^\x20\x09-\x0D])"))
     more = F.when(F.col("labels").isNull(), F.expr(_NO_SPANS)).otherwise(
         _spans(matches(F.col("text"), pattern), len(PATTERNS), TERM))
-    found = own.withColumn("own_key", key).join(holders, F.col("own_key") == F.col("key"), "left") \
+    # Only the few texts that hold such terms are shuffled; all others are told apart by their key.
+    held = holders.select(F.col("key").alias("held"))
+    if holders.count() <= BROADCAST_KEYS:
+        held = F.broadcast(held)
+    keyed = own.withColumn("own_key", key)
+    holding = F.col("own_key") == F.col("held")
+    plain = keyed.join(held, holding, "left_anti").withColumn("labels", F.lit(None).cast("map<string,string>"))
+    found = plain.drop("own_key").unionByName(
+        keyed.join(held, holding, "left_semi").join(holders, F.col("own_key") == F.col("key")).drop("own_key", "key")) \
         .select("doc_id", "text", "labels", base_spans(F.col("text")).alias("base"), more.alias("terms")) \
         .select("doc_id", "text", "labels", "base", F.array_sort(F.concat("base", "terms")).alias("spans"))
     return found.select("doc_id", "base", "spans", _cleaned().alias("clean_text"))
