@@ -11,17 +11,23 @@ Two pattern shapes are supported, each with a time limit on the whole match:
   is missing or too late times out at ``start + within``.
 
 Both run as window functions partitioned by the key *and* an event-time bucket,
-so neither a hot key nor an unkeyed (global) pattern collapses into one task.
+so a hot key doesn't collapse into one task.
 A match that starts in bucket ``b`` can only reach ``within`` into bucket
 ``b + 1``, so that leading slice of every bucket is copied into the previous
 one (:func:`extend_buckets`).  Each partition then holds a contiguous slice of
 the stream's order, leads inside it are exact, and only matches starting on an
 original (not copied) row are kept.
+
+:func:`match_sequence_unkeyed` finds the first shape over a whole stream.  It cuts the
+total order into ranges of about equally many rows, whatever their times, so a burst
+within a second spreads over many tasks too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -66,23 +72,60 @@ def match_sequence(df: DataFrame, steps: list[Column], *, keys: list[str],
     it to the rows the steps accept.  The result has one row per match with
     columns ``step0 .. step{n-1}``, structs of the ``carry`` columns.
     """
-    n = len(steps)
     bucket = bucket or default_bucket(within)
-    flagged = df.select(*[F.coalesce(s, F.lit(False)).alias(f"_p{i}")
-                          for i, s in enumerate(steps)],
-                        F.struct(*[F.col(c) for c in carry]).alias("_row"),
-                        *{time_col, *keys, *order})
+    flagged = _flagged(df, steps, {time_col, *keys, *order}, carry)
     # Rows no step accepts cannot start a match; they still break adjacency.
     ext = extend_buckets(flagged, time_col, bucket, within)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
-    matched = F.col("_orig") & F.col("_p0")
-    cols = [F.col("_row").alias("step0")]
+    matched, cols = _lead_match(w, len(steps), time_col, within)
+    return ext.select((F.col("_orig") & matched).alias("_m"), *cols).where("_m").drop("_m")
+
+
+def _flagged(df: DataFrame, steps: list[Column], needed: set[str], carry: list[str]) -> DataFrame:
+    """``df`` with one flag per step, the carried columns as ``_row`` and the ``needed`` ones."""
+    return df.select(*[F.coalesce(s, F.lit(False)).alias(f"_p{i}") for i, s in enumerate(steps)],
+                     F.struct(*[F.col(c) for c in carry]).alias("_row"), *needed)
+
+
+def _lead_match(w: WindowSpec, n: int, time_col: str, within: int) -> tuple[Column, list[Column]]:
+    """Whether a row of ``w`` starts a match of ``n`` steps, and the rows of that match."""
+    matched, cols = F.col("_p0"), [F.col("_row").alias("step0")]
     for i in range(1, n):
         matched = matched & F.coalesce(F.lead(f"_p{i}", i).over(w), F.lit(False))
         cols.append(F.lead("_row", i).over(w).alias(f"step{i}"))
     last_time = F.lead(time_col, n - 1).over(w)
-    matched = matched & (F.try_subtract(last_time, F.col(time_col)) < F.lit(within))
-    return ext.select(matched.alias("_m"), *cols).where("_m").drop("_m")
+    return matched & (F.try_subtract(last_time, F.col(time_col)) < F.lit(within)), cols
+
+
+def match_sequence_unkeyed(df: DataFrame, steps: list[Column], *, time_col: str, order: list[str],
+                           within: int, carry: list[str],
+                           store: Callable[[DataFrame], DataFrame], ranges: int | None = None) -> DataFrame:
+    """:func:`match_sequence` over one total order, without time buckets.
+
+    The rows are cut into ``ranges`` runs of neighbours (by default as many as the session
+    shuffles into).  Matches inside a range are found there.  One that crosses into later
+    ranges lies wholly within the first and last ``n - 1`` rows of the ranges; these few
+    rows, a number that depends on the ranges only, are matched once more in order.
+    ``store`` writes a table and reads it back, such as :func:`eventide.session.table_store`,
+    so that ranges stay the same when a task is repeated.
+    """
+    n = len(steps)
+    flagged = _flagged(df, steps, {time_col, *order}, carry)
+    by_order = [F.col(c) for c in order]
+    spread = flagged.repartitionByRange(ranges, *by_order) if ranges else flagged.repartitionByRange(*by_order)
+    placed = store(spread.withColumn("_range", F.spark_partition_id()))
+    inside = Window.partitionBy("_range").orderBy(*by_order)
+    matched, cols = _lead_match(inside, n, time_col, within)
+    place, ends = F.row_number().over(inside), F.lead(F.lit(True), n - 1).over(inside).isNull()
+    flags = [f"_p{i}" for i in range(n)]
+    scanned = store(placed.select(
+        F.coalesce(matched, F.lit(False)).alias("_m"), place.alias("_place"), ends.alias("_ends"),
+        "_range", "_row", time_col, *flags, *cols).where((F.col("_place") < n) | F.col("_ends") | F.col("_m")))
+    names = [f"step{i}" for i in range(n)]
+    seams = scanned.where((F.col("_place") < n) | F.col("_ends")).drop(*names)
+    crossing, cols = _lead_match(Window.orderBy("_range", "_place"), n, time_col, within)
+    crossed = seams.select((F.col("_ends") & crossing).alias("_m"), *cols).where("_m")
+    return scanned.where("_m").select(*names).unionByName(crossed.select(*names))
 
 
 def first_follower(df: DataFrame, is_start: Column, is_follower: Column, *,

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import strict_long
-from eventide.operators.sequence import match_sequence
+from eventide.operators.sequence import match_sequence, match_sequence_unkeyed
+from eventide.session import table_store
 from eventide.sources.tables import read_table
 
 WITHIN_MS = 60_000
@@ -51,20 +52,21 @@ def parse_code_lines(lines: DataFrame) -> DataFrame:
         .withColumn("code", F.get(fields, 2))
 
 
+def _named(matches: DataFrame) -> DataFrame:
+    names = ["first", "second", "third"]
+    cols = [F.col(f"step{i}.{c}").alias(f"{n}_{out}")
+            for c, out in (("seq", "seq"), ("key", "key"), ("t", "time")) for i, n in enumerate(names)]
+    return matches.select(*cols)
+
+
 def code_sequences(events: DataFrame, keys: list[str], codes: list[str] = CODES,
                    within: int = WITHIN_MS) -> DataFrame:
     """Adjacent parsed lines with ``codes`` in turn, the last within ``within`` ms."""
     steps = [F.col("code") == F.lit(c) for c in codes]
-    # An unkeyed pattern sees every row of a bucket in one task, so keep those
-    # buckets narrow; keyed patterns spread over keys and afford wider ones.
+    # Without keys a task holds all rows of a bucket, so keep those narrow.
     bucket = within * 2 if not keys else None
-    matches = match_sequence(events, steps, keys=keys, time_col="t", order=ORDER,
-                             within=within, carry=["seq", "key", "t"], bucket=bucket)
-    names = ["first", "second", "third"]
-    cols = [F.col(f"step{i}.seq").alias(f"{n}_seq") for i, n in enumerate(names)]
-    cols += [F.col(f"step{i}.key").alias(f"{n}_key") for i, n in enumerate(names)]
-    cols += [F.col(f"step{i}.t").alias(f"{n}_time") for i, n in enumerate(names)]
-    return matches.select(*cols)
+    return _named(match_sequence(events, steps, keys=keys, time_col="t", order=ORDER,
+                                 within=within, carry=["seq", "key", "t"], bucket=bucket))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unkeyed 1, 2, 3 sequences over all code lines."""
-    return code_sequences(_events(spark, data_dir), keys=[])
+    steps = [F.col("code") == F.lit(c) for c in CODES]
+    return _named(match_sequence_unkeyed(
+        _events(spark, data_dir), steps, time_col="t", order=ORDER, within=WITHIN_MS,
+        carry=["seq", "key", "t"], store=table_store(spark, "code_sequence")))
 
 
 def code_sequence_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

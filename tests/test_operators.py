@@ -12,7 +12,7 @@ from eventide.session import table_store
 from eventide.operators.dedup import first_arrival, last_arrival
 from eventide.operators.joins import interval_join, interval_semi_join
 from eventide.operators.ordered import max_before, previous_value, running_total
-from eventide.operators.sequence import first_follower, match_sequence
+from eventide.operators.sequence import first_follower, match_sequence, match_sequence_unkeyed
 from eventide.operators.windows import tag_late
 
 
@@ -184,6 +184,25 @@ def test_runs_equal_brute_force(spark, keyed, bucket):
     assert sorted(r.step0.seq for r in got.collect()) == _brute_runs(rows, keyed, 10_000, 0)
 
 
+@pytest.mark.parametrize("ranges", [1, 7, 150])
+def test_unkeyed_runs_of_a_burst_equal_brute_force(spark, ranges):
+    rng = random.Random(ranges)
+    # 300 logins within a minute, many at the same time; 150 ranges leave some with one row.
+    rows = [(i, "u", f"ip{i}", rng.choice(["fail", "fail", "fail", "success"]), rng.randrange(0, 60_000, 250))
+            for i in range(300)]
+    stored, fail = [], F.col("state") == "fail"
+    keep = table_store(spark, "burst")
+
+    def store(df):
+        stored.append(keep(df))
+        return stored[-1]
+    got = match_sequence_unkeyed(_logins(spark, rows), [fail, fail, fail], time_col="timestamp",
+                                 order=["timestamp", "seq"], within=10_000, carry=["seq"],
+                                 store=store, ranges=ranges)
+    assert sorted(r.step0.seq for r in got.collect()) == _brute_runs(rows, False, 10_000, 0)
+    assert stored[0].select("_range").distinct().count() > ranges // 2
+
+
 def _orders(spark, rows):
     return spark.createDataFrame(rows, "seq long, order_id string, event_type string, "
                                        "event_time long")
