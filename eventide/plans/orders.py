@@ -90,6 +90,18 @@ WHERE rn = 1
 """
 
 
+ORDER_PROCESS_PATHS_SQL = """
+WITH e AS (SELECT * FROM order_events QUALIFY row_number() OVER (
+             PARTITION BY order_id, event_type, event_time ORDER BY received_at, seq) = 1),
+     o AS (SELECT order_id, string_agg(event_type, ' > ' ORDER BY event_time, received_at, seq) AS path,
+                  max(event_time)::HUGEINT - min(event_time) AS took
+           FROM e GROUP BY order_id)
+SELECT path, CAST(count(*) AS BIGINT) AS orders, count(*) / (SELECT count(*) FROM o) AS share,
+       avg(took) AS mean_duration_ms
+FROM o GROUP BY path
+"""
+
+
 def payment_outcomes(events: DataFrame, within: int = PAY_WITHIN_MS) -> DataFrame:
     """One row per ``create``: its outcome, the paying event or the deadline."""
     pairs = first_follower(events, F.col("event_type") == F.lit("create"),
@@ -191,3 +203,21 @@ def order_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     dedup_events(_events(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("seq", "order_id", "event_type", "event_time",
                                           "received_at")
+
+
+def order_process_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sequences of events orders go through, how many take each and how long they need.
+
+    A resent event counts once, at its first arrival.
+    """
+    events = _events(spark, data_dir).groupBy("order_id", "event_type", "event_time") \
+        .agg(F.min(F.struct("received_at", "seq")).alias("arrival"))
+    steps = F.sort_array(F.collect_list(F.struct("event_time", "arrival", "event_type")))
+    exact = F.col("event_time").cast("decimal(20,0)")
+    paths = events.groupBy("order_id").agg(
+        F.array_join(F.transform(steps, lambda e: e["event_type"]), " > ").alias("path"),
+        (F.max(exact) - F.min(exact)).alias("took")) \
+        .groupBy("path").agg(F.count(F.lit(1)).alias("orders"), F.sum("took").cast("double").alias("took"))
+    total = _events(spark, data_dir).select(F.count_distinct("order_id")).scalar()
+    return paths.select("path", "orders", (F.col("orders") / total).alias("share"),
+                        (F.col("took") / F.col("orders")).alias("mean_duration_ms"))

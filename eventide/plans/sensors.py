@@ -9,13 +9,14 @@ so the busiest sensor is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import double_text, record_text
 from eventide.operators.dedup import first_arrival, last_arrival
 from eventide.operators.joins import interval_join
 from eventide.operators.ordered import previous_value, time_chunk
+from eventide.operators.sequence import own_bucket
 from eventide.operators.windows import tag_late, window_start
 from eventide.session import run_folder
 from eventide.sources.tables import read_table
@@ -33,6 +34,22 @@ TIME_RANGE_MS = (946_684_800_000, 4_102_444_800_000)
 COLUMNS = ["reading_id", "sensor_id", "time_stamp", "temperature", "feed", "received_at"]
 
 
+HOUR_MS = 3_600_000
+ANOMALY_BASELINE, ANOMALY_DEVIATIONS = 30, 3.0
+ANOMALY_TEMPERATURES = (-999.0, 1_000_000.0)
+
+SENSOR_ANOMALIES_SQL = f"""
+WITH r AS (SELECT DISTINCT reading_id, sensor_id, time_stamp, temperature FROM sensor_readings
+           WHERE NOT isnan(temperature) AND temperature > {ANOMALY_TEMPERATURES[0]} AND temperature < {ANOMALY_TEMPERATURES[1]}),
+     b AS (SELECT *, count(*) OVER w AS n, avg(temperature) OVER w AS m, stddev_samp(temperature) OVER w AS d
+           FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY time_stamp
+                               RANGE BETWEEN {HOUR_MS} PRECEDING AND 1 PRECEDING))
+SELECT reading_id, sensor_id, time_stamp, temperature, n AS baseline_count, m AS baseline_mean,
+       d AS baseline_deviation
+FROM b WHERE n >= {ANOMALY_BASELINE} AND abs(temperature - m) > {ANOMALY_DEVIATIONS} * d
+"""
+
+
 def java_double_sql(x: str) -> str:
     """DuckDB expression printing double ``x`` as the JVM does (``null`` for NULL)."""
     s = f"CAST(abs({x}) AS VARCHAR)"
@@ -424,3 +441,41 @@ def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as a regular one-minute series, carried forward for up to five minutes."""
     return minute_series(readings(spark, data_dir, "reading_id", "sensor_id", "time_stamp",
                                   "temperature", "received_at"))
+
+
+def anomalies(df: DataFrame, span: int = HOUR_MS, least: int = ANOMALY_BASELINE,
+              deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
+    """Readings further from the mean of the ``span`` before them than ``deviations`` allow.
+
+    A moving frame would add up each reading's hour anew.  Instead running sums gain a reading
+    at its time and lose it once it is older than ``span``, within slices of ``span`` that
+    start from the slice before.  The sums are exact decimals, so nothing is left of a large
+    outlier after it has gone.  Temperatures are rounded to nine decimals for them.
+    """
+    x = F.col("temperature").cast("decimal(16,9)")
+    own, at = own_bucket("time_stamp", span), F.pmod("time_stamp", F.lit(span))
+    reading = F.struct("reading_id", "time_stamp", "temperature")
+    none = F.when(F.lit(False), reading)
+    steps = F.array(*[
+        F.struct(piece.alias("slice"), when.cast("long").alias("at"), F.lit(sign).alias("sign"), r.alias("r"))
+        for piece, when, sign, r in ((own, at, 1, reading), (own + 1, F.lit(-1), 1, none), (own + 1, at, -1, none))])
+    moves = df.select("sensor_id", x.alias("x"), F.inline(steps))
+    before = Window.partitionBy("sensor_id", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    signed = F.when(F.col("sign") > 0, F.col("x")).otherwise(-F.col("x"))
+    sums = moves.select("sensor_id", "r", F.sum("sign").over(before).alias("n"),
+                        F.sum(signed).over(before).cast("double").alias("s"),
+                        F.sum(signed * F.col("x")).over(before).cast("double").alias("q")) \
+        .where(F.col("r").isNotNull() & (F.col("n") >= least))
+    n, mean = F.col("n"), F.col("s") / F.col("n")
+    variance = F.greatest((F.col("q") - F.col("s") * mean) / (n - 1), F.lit(0.0))
+    return sums.select("r.reading_id", "sensor_id", "r.time_stamp", "r.temperature", n.alias("baseline_count"),
+                       mean.alias("baseline_mean"), F.sqrt(variance).alias("baseline_deviation")) \
+        .where(F.abs(F.col("temperature") - F.col("baseline_mean")) > deviations * F.col("baseline_deviation"))
+
+
+def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far outside what their sensor measured during the hour before."""
+    low, high = ANOMALY_TEMPERATURES
+    df = readings(spark, data_dir, "reading_id", "sensor_id", "time_stamp", "temperature")
+    return anomalies(df.where((F.col("temperature") > low) & (F.col("temperature") < high))
+                     .dropDuplicates(["reading_id"]))

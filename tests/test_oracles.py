@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import activity, clicks, codes, logins, orders, sensors, ticks, topic, words
+from eventide.plans import activity, browsing, clicks, codes, logins, orders, sensors, ticks, topic, words
 
 from compare import assert_same_rows
 
@@ -35,6 +35,7 @@ CASES = [
     (orders.running_order_event_counts, orders.RUNNING_ORDER_EVENT_COUNTS_SQL),
     (orders.order_event_dedup, orders.ORDER_EVENT_DEDUP_SQL),
     (orders.order_late_payments, orders.ORDER_LATE_PAYMENTS_SQL),
+    (orders.order_process_paths, orders.ORDER_PROCESS_PATHS_SQL),
     (ticks.tick_window_close, ticks.TICK_WINDOW_CLOSE_SQL),
     (ticks.late_ticks, ticks.LATE_TICKS_SQL),
     (ticks.tick_window_contents, ticks.TICK_WINDOW_CONTENTS_SQL),
@@ -57,6 +58,9 @@ CASES = [
     (activity.user_retention, activity.USER_RETENTION_SQL),
     (activity.hot_pages, activity.HOT_PAGES_SQL),
     (activity.account_takeover_report, activity.ACCOUNT_TAKEOVER_REPORT_SQL),
+    (browsing.last_click_page_value, browsing.LAST_CLICK_PAGE_VALUE_SQL),
+    (browsing.related_products, browsing.RELATED_PRODUCTS_SQL),
+    (browsing.user_value_scores, browsing.USER_VALUE_SCORES_SQL),
     (topic.sensor_line_parse, topic.SENSOR_LINE_PARSE_SQL),
     (topic.sensor_topic_quarantine, topic.SENSOR_TOPIC_QUARANTINE_SQL),
     (topic.sensor_table_filter, topic.SENSOR_TABLE_FILTER_SQL),
@@ -71,3 +75,14 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd.sql(sql))
+
+
+@pytest.mark.parametrize("folder,con", [("sf_dir", "duck"), ("odd_dir", "duck_odd")])
+def test_sensor_anomalies_match_sql_within_rounding(spark, request, folder, con):
+    folder, con = request.getfixturevalue(folder), request.getfixturevalue(con)
+    got = {r.reading_id: r for r in sensors.sensor_anomalies(spark, folder).collect()}
+    expected = con.sql(sensors.SENSOR_ANOMALIES_SQL).fetchall()
+    assert len(got) == len(expected) > 0
+    for row in expected:
+        assert tuple(got[row[0]])[:5] == row[:5]
+        assert tuple(got[row[0]])[5:] == pytest.approx(row[5:], rel=1e-6, abs=1e-6)
