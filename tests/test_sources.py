@@ -7,6 +7,7 @@ import tempfile
 
 from eventide.plans.topic import SENSOR_TABLE_SCHEMA
 from eventide.sources.files import csv_stream, line_stream, read_csv_table, read_lines
+from eventide.sources.topiclog import MESSAGE_SCHEMA, append_messages, read_topic_log
 from eventide.streaming.runtime import run_until_done
 
 SENSOR_LINES = ["sensor_1,1547718199,35.80018327300259",
@@ -54,3 +55,33 @@ def test_folder_streams_read_arriving_files(spark):
                    f"{folder}/ck_txt")
     assert sorted(r.value for r in spark.read.parquet(f"{folder}/out_txt").collect()) == \
         sorted(SENSOR_LINES)
+
+
+def _messages(spark, first: int, last: int):
+    # Made-up payloads; partition 1 gets every other offset only.
+    return spark.range(first, last).selectExpr(
+        "CAST(id % 2 AS INT) AS msg_partition", "id AS msg_offset", "timestamp_seconds(id) AS msg_time",
+        "CAST(CAST(id AS STRING) AS BINARY) AS payload")
+
+
+def _drain(spark, folder: str, start: str, run: str) -> list[tuple]:
+    stream = read_topic_log(spark, f"{folder}/topic", start)
+    run_until_done(stream.writeStream.format("parquet").option("path", f"{folder}/{run}"), f"{folder}/{run}-ck")
+    rows = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/{run}").collect()
+    assert all(r.payload == str(r.msg_offset).encode() and r.msg_partition == r.msg_offset % 2 for r in rows)
+    assert all(r.msg_time.timestamp() == r.msg_offset for r in rows)
+    return sorted(r.msg_offset for r in rows)
+
+
+def test_topic_log_starts_at_latest_or_earliest_and_resumes(spark):
+    folder = tempfile.mkdtemp(prefix="eventide-topic-")
+    append_messages(_messages(spark, 0, 50), f"{folder}/topic", "a")
+    assert _drain(spark, folder, "latest", "late") == []
+    assert _drain(spark, folder, "earliest", "all") == list(range(50))
+    append_messages(_messages(spark, 50, 80), f"{folder}/topic", "b")
+    # An append that hasn't been completed isn't read.
+    os.makedirs(f"{folder}/topic/c/msg_partition=0")
+    _write(f"{folder}/topic/c/msg_partition=0", "part-0.parquet", ["unfinished"])
+    assert _drain(spark, folder, "latest", "late") == list(range(50, 80))
+    assert _drain(spark, folder, "earliest", "all") == list(range(80))
+    assert _drain(spark, folder, "earliest", "all") == list(range(80))
