@@ -39,9 +39,9 @@ CHUNK_CHARS = 1 << 14
 CACHED_PAIRS = 300_000
 #: Words that are encoded in one call, and characters of short texts that are encoded together.
 JOINED_WORDS = 1000
-BATCH_CHARS = 8 << 20
-#: Texts that are decoded together.
-DECODED_ROWS = 512
+BATCH_CHARS = 2 << 20
+#: Tokens that are decoded together; a text of more is decoded alone.
+DECODED_TOKENS = 1 << 18
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"  # how pieces write a space
 
@@ -311,15 +311,15 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK_CHARS) -> DataFr
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load(model_file)
         for texts in batches:
-            found, part, size = [], [], 0
+            part, size = [], 0
             for text in texts:
                 text = text.as_py()
                 part.append(" " + text.replace(_SPACE, " ") if text else "")
                 size += len(part[-1])
                 if size > BATCH_CHARS:
-                    found.append(pieces.encode(part))
+                    yield pieces.encode(part)
                     part, size = [], 0
-            yield pa.concat_arrays([*found, pieces.encode(part)])
+            yield pieces.encode(part)
 
     short = rows.where(~giant).select("row", F.arrow_udf(run, "array<int>")("text").alias("token_ids"))
     keyed = rows.where(giant).withColumn("key", F.sha2("text", 256))
@@ -328,13 +328,22 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK_CHARS) -> DataFr
     return short.unionByName(long).select(*[F.col(f"row.`{c}`") for c in others], "token_ids")
 
 
+def _of_tokens(lists: pa.ListArray, limit: int) -> Iterator[pa.ListArray]:
+    """Runs of ``lists`` that hold at most ``limit`` tokens together, or a single longer list."""
+    ends, at = lists.offsets.to_numpy(), 0
+    while at < len(lists):
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
+        yield lists.slice(at, stop - at)
+        at = stop
+
+
 def decode(tokens: DataFrame, model_file: str) -> DataFrame:
     """``tokens`` with a column ``text`` decoded from ``token_ids``; null ids give a null text."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load(model_file)
         for ids in batches:
-            yield pa.array([text for at in range(0, len(ids), DECODED_ROWS)
-                            for text in pieces.decode(ids.slice(at, DECODED_ROWS))], pa.string())
+            for part in _of_tokens(ids, DECODED_TOKENS):
+                yield pa.array(pieces.decode(part), pa.string())
 
     name = free_name(tokens.drop("text"), "text")
     return tokens.withColumn(name, F.arrow_udf(run, "string")("token_ids"))

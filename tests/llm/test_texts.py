@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from eventide.llm import html, langid, mixing, pieces, pii, warc
@@ -126,6 +127,14 @@ def test_tokens_of_odd_rows(odd_docs, no_docs, model):
     assert pieces.encode(no_docs, pieces.default_model()).count() == 0
 
 
+def test_long_texts_are_decoded_in_small_parts(model):
+    texts = ["a b " * 500, None, "", "one two " * 9000, "c", *["long text " * 2000] * 40]
+    lists = pa.array([None if t is None else model.model.encode(t) for t in texts]).cast(pa.list_(pa.int32()))
+    parts = list(pieces._of_tokens(lists.slice(1), 10_000))
+    assert all(len(p) == 1 or len(p.flatten()) <= 10_000 for p in parts)
+    assert [t for p in parts for t in model.decode(p)] == texts[1:]
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, "w " * rng.randrange(1, 60), "abc"[min(i % 7, 2)]) for i in range(1500)],
