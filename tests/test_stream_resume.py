@@ -7,9 +7,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from eventide.plans.logins import runs_per_user
 from eventide.plans.orders import payment_outcomes
 from eventide.plans.sensors import feed_pairs
 from eventide.sources.files import table_stream
+from eventide.streaming.late import settle_late_buckets
 from eventide.streaming.orders import write_payment_outcomes
 from eventide.streaming.sensors import on_time_window_counts, late_tagging_batch, write_feed_pairs
 from eventide.streaming.topic import topic_etl_batch
@@ -70,6 +72,20 @@ def test_running_counts_survive_another_cluster_size(spark):
     assert got == {(i, w): i for i in (1, 2) for w in words}
 
 
+def test_buckets_of_late_logins_are_not_broadcast(spark):
+    # Made-up logins, all an hour late: u1 fails three times within ten seconds, u2 and null don't.
+    rows = [(i, user, f"ip{i}", "fail", START_MS + 1000 * t, _at(3600 + t)) for i, (user, t) in enumerate(
+        [("u1", 0), ("u1", 4), ("u1", 9), ("u2", 0), ("u2", 5), ("u2", 10), (None, 3)])]
+    logins = spark.createDataFrame(rows, "seq long, user_id string, ip string, state string, timestamp long, received_at timestamp")
+    stale = spark.createDataFrame([(3, "u2", START_MS, "ip3", "ip4", "ip5")],
+                                  "first_seq long, user_id string, first_time long, ip1 string, ip2 string, ip3 string")
+    settled = settle_late_buckets(
+        stale, "first_time", logins, lambda rows: runs_per_user(rows).select(*stale.columns), keys=["user_id"],
+        time_col="timestamp", arrival="received_at", within=10_000, lateness=600_000, bucket=80_000)
+    assert [(r.first_seq, r.ip3) for r in settled.collect()] == [(0, "ip2")]
+    assert "Broadcast" not in settled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_feed_join_pairs_readings_in_the_wrong_unit(spark):
     # Both stamped in seconds instead of milliseconds, and arriving two hours apart.
     first = [(1, "s", START_MS // 1000, 1.0, "a", _at(0)), (2, "s", START_MS, 1.0, "a", _at(0))]
