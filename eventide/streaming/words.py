@@ -3,20 +3,27 @@
 * Totals: a native streaming aggregation in update mode; each trigger
   writes the words whose totals changed, the totals live in checkpointed
   state, and the newest total of each word is the table's value.
-* Running counts: a stateful processor numbers every token in
-  ``line_id, position`` order, continuing from the counts kept in state
-  (words hashed into a fixed number of state groups).
+* Running counts: each trigger numbers its tokens in ``line_id, position``
+  order, continuing from the totals per word that earlier triggers stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.plans.words import line_tokens
+from eventide.plans.words import LINE_CHUNK, line_tokens
 from eventide.sinks import batch_writer, read_batches
-from eventide.streaming.runtime import STATE_SHARDS, run_until_done, use_rocksdb_state
-from eventide.streaming.state import running_counts
+from eventide.streaming.runtime import run_until_done
+
+# Every so many batches the totals of all words are stored, otherwise those of the batch's
+# words; a batch reads back to the last full ones.
+FULL_TOTALS = 50
+# Where each chunk of lines starts to count a word; a null chunk is a total of earlier batches.
+_STARTS = "word string, chunk bigint, start bigint, n bigint"
+_LAST = 2 ** 63 - 1  # the chunk of lines without an id
 
 
 def word_total_updates(lines: DataFrame) -> DataFrame:
@@ -33,28 +40,42 @@ def write_word_totals(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFr
     return updates.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
 
 
-def running_count_stream(lines: DataFrame, shards: int = STATE_SHARDS) -> DataFrame:
-    """Per token, in line order, the running count of its word.
+def running_count_batch(out_dir: str, chunk_lines: int = LINE_CHUNK) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that numbers every token of its lines among those of its word.
 
-    Words are hashed into ``shards`` state groups; each group keeps the counts
-    of all its words.  A query must resume with the number it started with.
+    Occurrences are counted per word and chunk of lines first; their sums, on top of the
+    totals that earlier batches left, say where each chunk starts to count.  So a word that
+    stands in every line is numbered by many tasks, and none holds a word's tokens in memory.
     """
-    toks = line_tokens(lines, "line_id").select(
-        "line_id", F.col("token_pos").cast("int").alias("token_pos"), "token",
-        F.pmod(F.xxhash64("token"), F.lit(shards)).alias("shard"))
-    counted = toks.groupBy("shard").applyInPandasWithState(
-        running_counts("token", order=["line_id", "token_pos"],
-                       emit=["line_id", "token_pos", "token"]),
-        outputStructType="line_id long, token_pos int, token string, running_count long",
-        stateStructType="keys array<string>, counts array<bigint>",
-        outputMode="append", timeoutConf="NoTimeout")
-    return counted.select("line_id", "token_pos", F.col("token").alias("word"), "running_count")
+    def write(lines: DataFrame, batch_id: int) -> None:
+        toks = line_tokens(lines, "line_id").select(
+            "line_id", F.col("token_pos").cast("int").alias("token_pos"), F.col("token").alias("word"),
+            F.coalesce(F.floor(F.col("line_id") / F.lit(chunk_lines)), F.lit(_LAST)).alias("chunk"))
+        counts = toks.groupBy("word", "chunk").agg(F.count(F.lit(1)).alias("n"))
+        if batch_id:
+            first = (batch_id - 1) // FULL_TOTALS * FULL_TOTALS
+            totals = read_batches(lines.sparkSession, f"{out_dir}/starts", _STARTS) \
+                .where(F.col("batch").between(first, batch_id - 1)) \
+                .groupBy("word").agg(F.max(F.col("start") + F.col("n")).alias("n"))
+            counts = counts.unionByName(totals.withColumn("chunk", F.lit(None).cast("bigint")))
+        earlier = Window.partitionBy("word").orderBy(F.col("chunk").asc_nulls_first()) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        starts = counts.select("word", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"), "n")
+        if batch_id % FULL_TOTALS:
+            starts = starts.where(F.col("chunk").isNotNull())
+        batch_writer(f"{out_dir}/starts")(starts, batch_id)
+
+        stored = lines.sparkSession.read.schema(_STARTS).parquet(f"{out_dir}/starts/batch={batch_id}")
+        place = F.row_number().over(Window.partitionBy("word", "chunk").orderBy(
+            F.col("line_id").asc_nulls_last(), "token_pos"))
+        counted = toks.withColumn("place", place).join(stored.hint("merge"), ["word", "chunk"])
+        batch_writer(f"{out_dir}/counts")(counted.select(
+            "line_id", "token_pos", "word", (F.col("start") + F.col("place")).alias("running_count")), batch_id)
+    return write
 
 
 def write_running_counts(lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Append running counts to a table at ``out_dir``; return the table."""
-    use_rocksdb_state(lines.sparkSession)
-    counts = running_count_stream(lines)
-    run_until_done(counts.writeStream.format("parquet").option("path", out_dir)
-                   .outputMode("append"), checkpoint)
-    return lines.sparkSession.read.schema(counts.schema).parquet(out_dir)
+    """Append running counts to a table below ``out_dir``; return the table."""
+    run_until_done(lines.select("line_id", "value").writeStream.foreachBatch(running_count_batch(out_dir)), checkpoint)
+    return read_batches(lines.sparkSession, f"{out_dir}/counts",
+                        "line_id bigint, token_pos int, word string, running_count bigint").drop("batch")

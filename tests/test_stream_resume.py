@@ -11,6 +11,7 @@ from eventide.plans.logins import runs_per_user
 from eventide.plans.orders import payment_outcomes
 from eventide.plans.sensors import feed_pairs
 from eventide.sources.files import table_stream
+from eventide.streaming import words
 from eventide.streaming.late import settle_late_buckets
 from eventide.streaming.orders import write_payment_outcomes
 from eventide.streaming.sensors import on_time_window_counts, late_tagging_batch, write_feed_pairs
@@ -86,6 +87,27 @@ def test_buckets_of_late_logins_are_not_broadcast(spark):
     assert "Broadcast" not in settled._jdf.queryExecution().executedPlan().toString()
 
 
+def test_running_counts_of_a_frequent_word_in_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(words, "FULL_TOTALS", 2)
+    out = tempfile.mkdtemp(prefix="eventide-counts-") + "/out"
+    write = words.running_count_batch(out, chunk_lines=3)
+    want, seen = {}, {}
+    for batch in range(5):
+        lines = [(i, f"the w{i % 4} the" if batch != 2 else "the") for i in range(batch * 10, batch * 10 + 10)]
+        frame = spark.createDataFrame(lines, "line_id long, value string")
+        for _ in range(2):  # a repeated batch changes nothing
+            write(frame, batch)
+        for i, value in lines:
+            for pos, word in enumerate(value.split(" ")):
+                seen[word] = seen.get(word, 0) + 1
+                want[i, pos] = (word, seen[word])
+    rows = spark.read.parquet(f"{out}/counts").collect()
+    assert len(rows) == len(want) and {(r.line_id, r.token_pos): (r.word, r.running_count) for r in rows} == want
+    # Counting starts anew in each chunk, so no task numbers a word's tokens alone.
+    starts = spark.read.parquet(f"{out}/starts").where("word = 'the' AND batch = 1 AND chunk IS NOT NULL")
+    assert starts.count() == 4
+
+
 def test_feed_join_pairs_readings_in_the_wrong_unit(spark):
     # Both stamped in seconds instead of milliseconds, and arriving two hours apart.
     first = [(1, "s", START_MS // 1000, 1.0, "a", _at(0)), (2, "s", START_MS, 1.0, "a", _at(0))]
