@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.components import connected_components
@@ -90,6 +91,12 @@ def in_tiles(df: DataFrame, keys: list[str], row: str, limit: int) -> DataFrame:
     return cut.select(*df.columns, F.explode(tiles).alias("t")).select(*df.columns, "t.*")
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with only A-Z lower-cased; ``lower`` does that much faster where all is ASCII."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)) \
+        .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

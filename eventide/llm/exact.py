@@ -6,22 +6,21 @@ stored, sorted within their run, each with its count.  Filters are cut into slic
 neighbouring quotients; equal slices of all partitions are merged by their sorted
 remainders, which loses nothing.  A fingerprint counted once can't have a duplicate.
 Only texts whose fingerprint was counted more often are shuffled and compared in full.
+Python workers see fingerprints only, so their memory doesn't depend on the texts' length.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import Workspace, keep_rows
+from eventide.llm.common import Workspace, ascii_lower, keep_rows
 from eventide.sources.tables import read_table
 
 #: Bits of a fingerprint that name its slice, and that name its run within the slice.
@@ -79,32 +78,20 @@ class Slice(NamedTuple):
         return cls.of(np.concatenate([s.values() for s in slices]), np.concatenate([s.counts for s in slices]))
 
 
-def normalised(text: str | None) -> bytes:
-    """UTF-8 text with only A-Z lower-cased; null counts as empty."""
-    return (text or "").encode("utf-8", "replace").lower()
+def normalised(text: Column) -> Column:
+    """Text with only A-Z lower-cased; null counts as empty."""
+    return ascii_lower(F.coalesce(text, F.lit("")))
 
 
-def fingerprint(data: bytes) -> int:
-    """Signed 64-bit fingerprint of a normalised text."""
-    value = xxhash.xxh3_64_intdigest(data)
-    return value - (1 << 64) if value >> 63 else value
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, fingerprint, text_sha256`` of every row.
 
-
-def keyed_texts(docs: DataFrame, with_text: bool) -> DataFrame:
-    """``doc_id, text_key, fingerprint, text_sha256`` of every row, on demand the normalised text.
-
-    ``text_key`` is a hash of the text as it is; it tells rows with one id apart.
+    ``text_key`` is a hash of the text as it is; it tells rows with one id apart.  The
+    other two are hashes of the normalised text.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [normalised(t.as_py()) for t in batch["text"]]
-            columns = [batch["doc_id"], batch["text_key"], pa.array(map(fingerprint, texts), pa.int64()),
-                       pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(texts, pa.binary())] * with_text,
-                                             ["doc_id", "text_key", "fingerprint", "text_sha256", "norm"][:4 + with_text])
-
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, "doc_id long, text_key long, fingerprint long, text_sha256 string" + ", norm binary" * with_text)
+    norm = normalised(F.col("text"))
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
+                       F.xxhash64(norm).alias("fingerprint"), F.sha2(norm, 256).alias("text_sha256"))
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +140,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``docs`` are ignored.
     """
     work = Workspace(docs.sparkSession, "exact")
-    keyed = work.store(keyed_texts(docs, with_text=False))
+    keyed = work.store(keyed_texts(docs))
     repeated = work.store(repeated_fingerprints(keyed))
-    suspects = keyed_texts(docs, with_text=True).join(
-        repeated, F.col("fingerprint") == F.col("repeated"), "left_semi")
+    # Texts are found again by the hash of what they are, so that only suspects are normalised twice.
+    copied = work.store(keyed.join(repeated, F.col("fingerprint") == F.col("repeated"), "left_semi")
+                        .select(F.col("text_key").alias("copied")).distinct())
+    norm = normalised(F.col("text"))
+    suspects = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text") \
+        .join(copied, F.col("text_key") == F.col("copied"), "left_semi") \
+        .select("doc_id", "text_key", F.sha2(norm, 256).alias("text_sha256"), norm.alias("norm"))
     # Grouping by the text itself compares bytes; copies are combined before the shuffle.
     same = suspects.groupBy("text_sha256", "norm").agg(
         F.max(F.struct("doc_id", "text_key")).alias("keep"), F.count("*").alias("group_size")) \

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import Workspace
+from eventide.llm.common import Workspace, ascii_lower
 from eventide.sources.tables import read_table
 
 #: Nodes that are hashed into one parent, and levels that a block holds above its nodes.
@@ -29,7 +29,6 @@ BLOCK = FANOUT ** DEPTH
 #: Hexadecimal digits of a digest, and of a run of siblings.
 DIGITS = 64
 RUN = DIGITS * FANOUT
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Sibling digests to the left and right of the way up, lowest level first.
 WAY = "array<struct<left: string, right: string>>"
 
@@ -50,10 +49,6 @@ def row_digest(*values: Column) -> Column:
     return F.sha2(F.concat(*[field(v) for v in values]), 256)
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.when(text.rlike("[A-Z]"), F.translate(text, UPPER, LOWER)).otherwise(text)
-
-
 def with_positions(work: Workspace, nodes: DataFrame, order: list[str]) -> DataFrame:
     """Add ``pos``, counted from 0 within ``grp`` in the given order, and ``total``, the group's nodes.
 

@@ -40,6 +40,21 @@ def test_exact_duplicates(odd_docs, no_docs):
     assert exact.exact_duplicates(no_docs).count() == 0
 
 
+def test_exact_duplicates_keep_texts_out_of_python_workers(odd_docs, capsys):
+    exact.exact_duplicates(odd_docs).explain()
+    exact.drop_exact_duplicates(odd_docs).explain()
+    plans = capsys.readouterr().out
+    assert "LeftSemi" in plans and "MapInArrow" not in plans and "Python" not in plans
+
+
+def test_only_ascii_letters_are_folded(spark):
+    # Made-up texts; the Kelvin sign and the dotted I have ASCII letters as their lower case.
+    texts = ["5 K", "5 k", "5 \u212a", "\u0130 A", "i\u0307 a", "\u0130 a", "\u00c9A", "\u00e9a", "a\0B", "A\0b"]
+    rows = exact.exact_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.keep_id for r in rows} == {0: 1, 1: 1, 2: 2, 3: 5, 4: 4, 5: 5, 6: 6, 7: 7, 8: 9, 9: 9}
+    assert all(r.text_sha256 == hashlib.sha256(texts[r.doc_id].encode().lower()).hexdigest() for r in rows)
+
+
 @pytest.mark.parametrize("radius", [0, 2, 3, 5])
 def test_bit_planes_equal_popcounts(radius):
     rng = random.Random(radius)
