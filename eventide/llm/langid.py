@@ -135,6 +135,11 @@ def calibrate(raw: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return temperature, float(np.nextafter(top[order[wrong[-1]]], 2)) if len(wrong) else 0.0
 
 
+def sample_shares(sample: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ``gram_shares`` of each row of ``sample(used, share)``, as views of its own buffers."""
+    return [(u.values.to_numpy(), w.values.to_numpy()) for u, w in zip(sample["used"], sample["share"])]
+
+
 def fit_model(docs: DataFrame, usable: Column | None = None, rows: int = SAMPLE_ROWS) -> Model:
     """Train on at most ``rows`` labelled texts of ``docs(doc_id, text, lang)``.
 
@@ -158,8 +163,7 @@ def fit_model(docs: DataFrame, usable: Column | None = None, rows: int = SAMPLE_
     sample = hashed.where(F.col("order") <= F.lit(last)).mapInArrow(
         features, "order long, lang string, used array<int>, share array<float>").toArrow() \
         .sort_by([("order", "ascending"), ("lang", "ascending")])[:rows]
-    return train([(np.array(u, np.int64), np.array(w, np.float32)) for u, w in zip(
-        sample["used"].to_pylist(), sample["share"].to_pylist())], sample["lang"].to_pylist())
+    return train(sample_shares(sample), sample["lang"].to_pylist())
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -19,17 +19,17 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
     is linked to the node's smallest neighbour, then every smaller one is.  Each
     step is a minimum per node (combined before its shuffle) and a join, so a
     node with very many links is never gathered in one group, and the number of
-    links never grows.
+    links never grows.  Each step is stored, so that none is planned or run twice.
     """
     edges = store(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select(
-            "a", F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(low, "a").select(
-            F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        low = both.groupBy("e.a").agg(F.min("e.b").alias("low")).select(
+            F.col("a").alias("b"), F.least("a", "low").alias("low"))
+        # In every link a > b, so b's larger neighbours are the a of its links.
+        larger = store(edges.join(low, "b").select("a", F.col("low").alias("b")).distinct())
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(low, "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")),

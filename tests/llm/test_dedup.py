@@ -10,6 +10,7 @@ import pytest
 
 from eventide.llm import exact, lines, simhash, vectors
 from eventide.llm.common import Workspace, components, forest
+from eventide.operators.components import connected_components
 
 
 def test_components_follow_long_chains_and_stars(spark):
@@ -19,6 +20,18 @@ def test_components_follow_long_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 130)}, 201: 200}
 
 
+def test_components_read_stored_links_twice_at_most(spark):
+    work, reads = Workspace(spark, "test"), []
+
+    def store(df):
+        reads.append(str(df._jdf.queryExecution().optimizedPlan()).count("Relation ["))
+        return work.store(df)
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    assert {r.root for r in connected_components(links, store).collect()} == {0}
+    assert len(reads) > 2 and max(reads) <= 2
+
+
 def test_counting_filters_merge_without_loss():
     rng = np.random.default_rng(1)
     parts = [rng.integers(0, 1 << 54, 500) for _ in range(3)]

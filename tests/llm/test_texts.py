@@ -6,7 +6,9 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -60,6 +62,25 @@ def test_held_out_languages(spark, sf_dir, odd_docs, no_docs):
     assert langid.identify(no_docs, langid.fit_model(no_docs)).count() == 0
 
 
+def test_language_sample_stays_in_its_buffers(spark, monkeypatch):
+    # Made-up texts of random letters, which use very many different n-grams.
+    rng = np.random.default_rng(3)
+    texts = ["".join(map(chr, rng.integers(97, 123, 20_000))) for _ in range(120)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    monkeypatch.setattr(langid, "train", lambda shares, labels: shares)
+    tracemalloc.start()
+    try:
+        shares = langid.fit_model(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    entries = sum(len(used) for used, _ in shares)
+    assert len(shares) == 120 and entries > 500_000
+    assert peak < 24 * entries  # an entry has 8 bytes
+    expected = {tuple(used): share.tolist() for used, share in map(langid.gram_shares, texts)}
+    assert {tuple(used): share.tolist() for used, share in shares} == expected
+
+
 def test_personal_data_places_and_clean_text(spark):
     # All addresses and numbers are made up for this test.
     rows = [(1, "é😀 a@b.co_x@y.zz 1.2.3.4 256.1.1.1"), (2, None), (3, "x" * 50_000 + " +1 (234) 567-8901 "),
